@@ -99,3 +99,32 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", "line_no",
         encode_record({k: F.col(k) for k in spec.MESSAGE_FIELDS}).alias("value"),
     )
+
+
+def resume_points(raw: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per file: the line a resumed load starts at, from the latest saved
+    position (ties: largest bytes_read); files without a save start at 0.
+    Files whose position is at or past the end of their last line get no
+    start line."""
+    latest = progress.groupBy("file_name").agg(
+        F.max(F.struct("saved_at", "bytes_read")).getField("bytes_read").alias("position")
+    )
+    lines = raw.select("file_name", "line_no", "byte_offset", F.octet_length("line").alias("n"))
+    pos = lines.join(latest, "file_name", "left").withColumn("position", F.coalesce("position", F.lit(0)))
+    per_file = pos.groupBy("file_name").agg(
+        F.max(F.when(F.col("byte_offset") <= F.col("position"), F.col("line_no"))).alias("start_line"),
+        F.max(F.struct("line_no", (F.col("byte_offset") + F.col("n")).alias("end"))).getField("end").alias("end"),
+        F.first("position").alias("position"),
+    )
+    return per_file.where(F.col("position") < F.col("end")).select(
+        "file_name", F.coalesce("start_line", F.lit(0)).alias("start_line")
+    )
+
+
+def resume_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the lines a resumed load still has to read: from the line
+    holding each file's saved position on, validated as part of the whole file."""
+    raw = _raw(spark, data_dir)
+    starts = resume_points(raw, read_table(spark, data_dir, "ingest_progress"))
+    recs = records_from_raw(raw)
+    return recs.join(starts, "file_name").where(F.col("line_no") >= F.col("start_line")).drop("start_line")
