@@ -22,8 +22,15 @@ def encode_record(fields: dict[str, Column]) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one JSON object (NaN tokens allowed).
+
+    A one-field parse with a corrupt-record column flags text that is not
+    JSON or not an object; empty text parses to null.
+    """
+    probe = F.from_json(
+        text, "__probe STRING, __not_object STRING", {"columnNameOfCorruptRecord": "__not_object"}
+    )
+    return probe.isNotNull() & probe["__not_object"].isNull()
 
 
 def decode_message(value: Column, strict_text_types: bool = True) -> Column:

@@ -212,3 +212,68 @@ def replace_partition(spark: SparkSession, lake: Lake, rows: DataFrame, key: tup
         files.move(path, f"{part_dir}/{path.rsplit('/', 1)[1]}")
     tbl.register_partitions(spark, lake.table, [key])
     spark.catalog.refreshTable(lake.table)
+
+
+def end_to_end_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the requested files, validate and publish their lines as
+    messages, and stream the messages into a new partitioned table."""
+    from wxlake.sources.landing import landing_plan
+
+    lake = Lake(spark, "ingest").create()
+    plan = landing_plan(
+        read_table(spark, data_dir, "landing_manifest"),
+        read_table(spark, data_dir, "source_files"),
+        read_table(spark, data_dir, "landed_objects"),
+    )
+    _write_report(plan, f"{lake.reports}/landing")
+    present = plan.where(F.col("status") != "missing").select("file_name")
+    raw = read_table(spark, data_dir, "raw_lines").join(present, "file_name", "left_semi")
+    headers, lines = validated(raw)
+    write_validation_reports(headers, lines, raw, lake.reports)
+    publish_messages(parse.parse_records(validate.accepted_lines(lines)), lake.topic)
+    stream.run_to_table(spark, stream.file_messages(spark, lake.topic, max_segments_per_trigger=4),
+                        lake.table, lake.location, lake.checkpoint, tag="ingest")
+    return lake.rows()
+
+
+def ingest_landing_folder(spark: SparkSession, landing_dir: str, lake: Lake,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load every newly landed station file once, straight into the table;
+    a restart with the same lake resumes after the files already loaded."""
+    from wxlake.streaming.landing import LandingBatchLoader, landing_stream
+
+    lake.create()
+    loader = LandingBatchLoader(lake.committer("landing"), f"{lake.reports}/landing")
+    query = (
+        landing_stream(spark, landing_dir, max_files_per_trigger).writeStream
+        .foreachBatch(loader).option("checkpointLocation", f"{lake.checkpoint}/landing")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return lake.rows()
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic, setting aside messages that are not one JSON object
+    in a quarantine table while decodable ones flow into the observation
+    table; return the quarantined messages."""
+    lake = Lake(spark, "quarantine").create()
+    quarantine = f"{lake.root}/quarantine"
+    stream.publish_topic(read_table(spark, data_dir, "weather_messages"), lake.topic, SEGMENT_MESSAGES)
+    committer = lake.committer("clean")
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        if committer.is_committed(batch_id):
+            return
+        batch = batch.persist()
+        msg.quarantined(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        good = msg.decoded(batch).where(~F.col("malformed"))
+        committer.commit(conform(good), batch_id)
+        batch.unpersist()
+
+    query = (
+        stream.file_messages(spark, lake.topic, max_segments_per_trigger=4).writeStream.foreachBatch(route)
+        .option("checkpointLocation", lake.checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(quarantine).drop("batch")
