@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from wxlake.sources.tables import read_table, work_dir
 
@@ -29,5 +29,10 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def extended(schema: T.StructType, more: str) -> T.StructType:
+    """``schema`` followed by the fields of the DDL text ``more``."""
+    return T.StructType([*schema, *T.StructType.fromDDL(more)])
+
+
 def documents(spark, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
