@@ -112,7 +112,6 @@ def packed(docs: DataFrame, tokenizer_path: str, size: int = WINDOW, end: int =
             for batch in batches:
                 for part in slices(batch):
                     ids, ends = encoder.encode(part["text"], end)
-                    ids = ids.astype("<u4", copy=False)
                     for doc, a, b in zip(part["doc_id"].to_pylist(), ends[:-1], ends[1:]):
                         held[at] = (doc, ids[a:b].copy())
                         yield at, int(b - a)
@@ -123,7 +122,7 @@ def packed(docs: DataFrame, tokenizer_path: str, size: int = WINDOW, end: int =
             offset = 0
             for at, start, length in window:
                 doc, ids = held[at]
-                out.append((doc, start, length, crc32(ids[start: start + length]), len(ids), first + k, offset))
+                out.append((doc, start, length, crc32(ids[start: start + length].astype("<u4")), len(ids), first + k, offset))
                 offset += length
                 left[at] = left.get(at, len(ids)) - length
                 if not left[at]:

@@ -24,16 +24,17 @@ class WordwiseTokenizer:
     tokens inside a text are ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._word_ends = bool(self._tokenizer.model.end_of_word_suffix)
+        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._remembered, self._ids = remembered, {}
 
-    def _encoded(self, pieces: list[str]) -> list[np.ndarray]:
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
         """Plain ASCII words go straight to the BPE model, in the form in which the tokenizer hands them over."""
         new = [p for p in pieces if p not in self._ids]
         if len(self._ids) + len(new) > self._remembered:
@@ -43,11 +44,11 @@ class WordwiseTokenizer:
         for p in new:
             if _PLAIN(p):
                 word = p.lstrip(" ").lower() if self._word_ends else p.replace(" ", "Ġ")
-                self._ids[p] = np.array([t.id for t in model.tokenize(word)], np.uint32)
+                self._ids[p] = np.array([t.id for t in model.tokenize(word)], self.dtype).tobytes()
             else:
                 rest.append(p)
         for p, e in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self._ids[p] = np.array(e.ids, np.uint32)
+            self._ids[p] = np.array(e.ids, self.dtype).tobytes()
         return [self._ids[p] for p in pieces]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,9 +67,9 @@ class WordwiseTokenizer:
             pieces = whole
         coded = pieces.flatten().dictionary_encode()
         known = self._encoded(coded.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, known), np.int64, len(known))
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // self.dtype.itemsize
         starts = np.cumsum(lengths) - lengths
-        table = np.concatenate([*known, np.zeros(0, np.uint32)])
+        table = np.frombuffer(b"".join(known), self.dtype)
         at = coded.indices.to_numpy(zero_copy_only=False)
         counts = lengths[at]
         before = np.concatenate(([0], np.cumsum(counts)))
