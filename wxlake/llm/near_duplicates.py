@@ -93,7 +93,7 @@ def _possible_ties(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
         found = []
         for apart in range(1, min(SMALL, len(meeting))):
             i = np.flatnonzero(small[:-apart] & (meeting[apart:] == meeting[:-apart]))
-            i = i[similarity.possible(n[i], bits[i], n[i + apart], bits[i + apart])]
+            i = i[similarity.possible(n, bits, i, i + apart)]
             found.append((node[i], node[i + apart]))
         for s, size in zip(starts[sizes > SMALL], sizes[sizes > SMALL]):
             own = slice(s, s + size)
@@ -142,8 +142,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     nodes = profiles.join(sets.select(F.col("node").alias("doc_id"), "n", "sum1", "sum2"), ["doc_id", "n", "sum1", "sum2"], "left_semi")
     firsts = nodes.select(F.col("doc_id").alias("node"), F.explode("firsts").alias("first"))
-    common = firsts.groupBy("first").agg(F.count("*").alias("members")).where("members > 1")
-    met = firsts.join(common, "first").join(nodes.select(F.col("doc_id").alias("node"), "n", "bits"), "node")
+    common = firsts.groupBy("first").agg(F.count("*").alias("members")).where("members > 1").select("first")
+    shared = staged(firsts.join(common, "first"), "shared")
+    # Near copies share many first elements, and meet once for all that exactly the same nodes have.
+    same = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"nodes{seed}") for seed in (1, 2)]
+    alike = shared.groupBy("first").agg(F.count("*").alias("members"), *same).groupBy("members", "nodes1", "nodes2")
+    met = shared.join(alike.agg(F.min("first").alias("first")).select("first", "members"), "first").join(
+        nodes.select(F.col("doc_id").alias("node"), "n", "bits"), "node"
+    )
     ties = _met(met, "first", PART).select("meeting", "node", "n", "bits").mapInArrow(
         partial(_possible_ties, similarity=similarity), "a bigint, b bigint"
     )

@@ -17,13 +17,16 @@ import numpy as np
 FAN = 16
 #: Pairs of nodes whose sets are compared at once.
 TOGETHER = 2000
-WORDS = 8
+#: Pairs of signatures in memory at once.
+STEP = 8192
+#: Sixty-four bits each. Signatures tell sets apart up to about twice as many elements as bits.
+WORDS = 64
 
 
 def signature(elements: np.ndarray) -> np.ndarray:
-    """A bitmap of 512 bits from hashes of the elements."""
+    """A bitmap from hashes of the elements."""
     bits = np.zeros(WORDS * 64, np.uint8)
-    bits[elements >> np.uint64(55)] = 1
+    bits[elements % np.uint64(WORDS * 64)] = 1
     return np.packbits(bits).view(np.uint64)
 
 
@@ -41,18 +44,32 @@ class Similarity:
         """Linked sets have one of their first so many elements in common, in any order that both follow."""
         return n - -(-self.percent * n // 100) + 1
 
-    def possible(self, size_a, bits_a, size_b, bits_b) -> np.ndarray:
-        """Whether sets with these signatures may be linked: each bit of one alone is an element not shared."""
-        only_a = np.bitwise_count(bits_a & ~bits_b).sum(axis=1, dtype=np.int64)
-        only_b = np.bitwise_count(bits_b & ~bits_a).sum(axis=1, dtype=np.int64)
-        return np.minimum(size_a - only_a, size_b - only_b) >= self.shared(size_a, size_b)
+    def possible(self, sizes: np.ndarray, bits: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which of the sets a may be linked with b: each bit that only one has is an element not shared.
+
+        An eighth of the bits is tried first, which settles most pairs.
+        """
+        left = np.arange(len(a))
+        for words in (slice(0, WORDS // 8), slice(None)):
+            part, kept = bits[:, words], []
+            for k in range(0, len(left), STEP):
+                at = left[k: k + STEP]
+                x, y = a[at], b[at]
+                only_x, only_y = _ones(part[x] & ~part[y]), _ones(part[y] & ~part[x])
+                kept.append(at[np.minimum(sizes[x] - only_x, sizes[y] - only_y) >= self.shared(sizes[x], sizes[y])])
+            left = np.concatenate([left[:0], *kept])
+        return left
+
+
+def _ones(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
 
 
 class SignatureTree:
     def __init__(self, sizes: np.ndarray, bits: np.ndarray, similarity: Similarity):
         self.sizes, self.bits, self.similarity = sizes, bits, similarity
         #: A set of n elements with k bits has n - k elements beyond its bits.
-        self.levels = [(sizes, sizes, bits, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64))]
+        self.levels = [(sizes, sizes, bits, sizes - _ones(bits))]
         while len(self.levels[-1][0]) > 1 or len(self.levels) < 2:
             least, most, union, beyond = self.levels[-1]
             at = np.arange(0, len(least), FAN)
@@ -65,7 +82,8 @@ class SignatureTree:
         """Whether sets below nodes a and b, b holding the larger ones, can overlap enough."""
         least, most, union, beyond = self.levels[level]
         needed = self.similarity.percent * least[b]
-        overlap = np.bitwise_count(union[a] & union[b]).sum(axis=1, dtype=np.int64) + np.minimum(beyond[a], beyond[b])
+        common = [_ones(union[a[k: k + STEP]] & union[b[k: k + STEP]]) for k in range(0, len(a), STEP)]
+        overlap = np.concatenate([a[:0], *common]) + np.minimum(beyond[a], beyond[b])
         return (100 * most[a] >= needed) & (100 * overlap >= needed)
 
     def _children(self, level: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +115,7 @@ class SignatureTree:
             i, j = self._children(1, x[open_], y[open_])
             apart = (label[i] != label[j]) & (100 * self.sizes[i] >= self.similarity.percent * self.sizes[j])
             i, j = i[apart], j[apart]
-            may = self.similarity.possible(self.sizes[i], self.bits[i], self.sizes[j], self.bits[j])
+            may = self.similarity.possible(self.sizes, self.bits, i, j)
             i, j = i[may], j[may]
             step = len(i) if linked is None else 2000
             for s in range(0, len(i), max(1, step)):
