@@ -23,6 +23,8 @@ from wxlake.sources.tables import read_table
 
 #: Besides whole words, their first bytes count, which inflected and compound forms share.
 BEGINNINGS = (5, 7)
+#: Weaker differences than this are left to chance.
+CHANCE = 2.5
 
 
 def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -62,7 +64,7 @@ def _aligned(features: tuple[np.ndarray, np.ndarray], words: np.ndarray) -> np.n
 
 
 def _telling_words(positive: list, unlabelled: list, most: int) -> np.ndarray:
-    """Words whose strength differs most between the two sides, for its chance spread."""
+    """Words whose strength differs most between the two sides, and by ``CHANCE`` times its chance spread at least."""
     words = np.concatenate([f for f, _ in [*positive, *unlabelled]])
     strength = np.concatenate([s for _, s in [*positive, *unlabelled]])
     toxic = np.arange(len(words)) < sum(len(f) for f, _ in positive)
@@ -70,7 +72,9 @@ def _telling_words(positive: list, unlabelled: list, most: int) -> np.ndarray:
     p = np.bincount(at, strength * toxic, len(distinct)) / len(positive)
     u = np.bincount(at, strength * ~toxic, len(distinct)) / len(unlabelled)
     spread = np.sqrt((p + u + 1 / len(positive)) * (1 / len(positive) + 1 / len(unlabelled)))
-    return np.sort(distinct[np.argsort(-np.abs(p - u) / spread, kind="stable")[:most]])
+    surprise = np.abs(p - u) / spread
+    first = np.argsort(-surprise, kind="stable")[:most]
+    return np.sort(distinct[first[surprise[first] >= CHANCE]])
 
 
 def fit(positive: pa.Array, unlabelled: pa.Array, prior: float, words: int = 300, steps: int = 600, decay: float = 2e-4) -> ToxicityModel:
