@@ -13,7 +13,7 @@ from wxlake import spec
 LINES = [
     "", ";", "a", "a;", ";a", "a;;b", '"x;y";z', '"ab"cd;e', '"a""b";c', '"unclosed;rest', '"ab""',
     'mid"quote;x', '""', '"";""', "  padded ; x ", "﻿A;B", "a;b\r", '"q"', "x" * 20000 + ";y",
-    '"' + "z" * 5000 + '";1',
+    '"' + "z" * 5000 + '";1', '"abc;', 'a;"b;', '"";"x;;',
 ]
 
 
@@ -54,7 +54,7 @@ def test_coordinates(spark):
 def test_lenient_date(spark):
     cases = {"2017-02-30": None, "2017-3": "2017-03-01", "2017": "2017-01-01", "2017-03-01T10:00": "2017-03-01",
              "2017-3-1 x": "2017-03-01", "2017/03/01": None, "01.03.2017": None, " 2016-02-29 ": "2016-02-29",
-             "bad-date": None, "2017-": None}
+             "2017-3 10:00": "2017-03-01", "2017 x": "2017-01-01", "bad-date": None, "2017-": None}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: (r.d.isoformat() if r.d else None) for r in df.select("s", lenient_date(F.col("s")).alias("d")).collect()}
     assert got == cases
@@ -75,12 +75,15 @@ def test_json_round_trip_keeps_nulls_and_non_finite(spark):
 def test_decode_flags_non_objects_and_wrong_types(spark):
     # Messages made up for the test.
     vals = ['{"ghcn_din": "A", "prcp": "1.5", "tmax": NaN, "extra": 1}', "[1, 2]", "plain", "", None,
-            '{"ghcn_din": 12, "name": "x"}', '{"date": "2020-01-01"']
+            '{"ghcn_din": 12, "name": "x"}', '{"date": "2020-01-01"', '{"ghcn_din": "A"} x',
+            '{"ghcn_din": "A"} {"ghcn_din": "B"}', "{'ghcn_din': 'A'}", '{"ghcn_din": "A"}]', '{"name": true, "ghcn_din": "A"}']
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     out = df.select("v", decode_message(F.col("v")).alias("r"), is_json_object(F.col("v")).alias("ok")).collect()
     by = {r.v: r for r in out}
     first = by[vals[0]]
     assert first.ok and first.r.ghcn_din == "A" and first.r.prcp is None and math.isnan(first.r.tmax)
-    for v in vals[1:5] + vals[6:]:
+    truth = by[vals[-1]]
+    assert truth.ok and truth.r.name is None and truth.r.ghcn_din == "A"
+    for v in vals[1:5] + vals[6:-1]:
         assert not by[v].ok and by[v].r.ghcn_din is None
     assert by[vals[5]].ok and by[vals[5]].r.ghcn_din is None and by[vals[5]].r.name == "x"

@@ -9,10 +9,9 @@ from wxlake.functions.text import strip_ws
 
 # yyyy, yyyy-m or yyyy-m-d (one- or two-digit month and day), optionally
 # followed by a space or 'T' and anything.
-_LENIENT_DATE = r"(?s)^[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?(?:[ T].*)?$"
+_LENIENT_DATE = r"(?s)^([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?)(?:[ T].*)?$"
 
 
 def lenient_date(c: Column) -> Column:
     """Read date text; absent month or day is 1, impossible dates are null."""
-    s = strip_ws(c)
-    return F.when(s.rlike(_LENIENT_DATE), s.try_cast("date"))
+    return F.regexp_extract(strip_ws(c), _LENIENT_DATE, 1).try_cast("date")

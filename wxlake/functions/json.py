@@ -10,6 +10,9 @@ from wxlake import spec
 _NON_FINITE = r'"(%s)":"(NaN|Infinity|-Infinity)"' % "|".join(spec.MESSAGE_NUMBER_FIELDS)
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
 def encode_record(fields: dict[str, Column]) -> Column:
     """One JSON object per record with every message key, null fields kept.
 
@@ -24,13 +27,11 @@ def encode_record(fields: dict[str, Column]) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (NaN tokens allowed).
 
-    A one-field parse with a corrupt-record column flags text that is not
-    JSON or not an object; empty text parses to null.
+    The text is read as the only element of a list, so anything after the
+    object makes it fail; it has to begin and end with the object's braces.
     """
-    probe = F.from_json(
-        text, "__probe STRING, __not_object STRING", {"columnNameOfCorruptRecord": "__not_object"}
-    )
-    return probe.isNotNull() & probe["__not_object"].isNull()
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<probe:string>>", _STRICT)
+    return F.coalesce((F.size(listed) == 1) & listed[0].isNotNull() & text.rlike(r"(?s)^\s*\{.*\}\s*$"), F.lit(False))
 
 
 def decode_message(value: Column, strict_text_types: bool = True) -> Column:
@@ -39,20 +40,25 @@ def decode_message(value: Column, strict_text_types: bool = True) -> Column:
     A value that is null or not one JSON object gives a struct of nulls.
     Missing keys and nulls give null; a number sent as text is null for that
     field only; extra keys are ignored. With ``strict_text_types`` a number
-    sent for a text field is null as well.
+    or truth value sent for a text field is null as well.
     """
     text = value.cast("string")
-    parsed = F.from_json(text, spec.MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
-    ok = is_json_object(text)
-    fields = []
-    if strict_text_types:
-        probe_schema = ", ".join(f"{k} DOUBLE" for k in spec.MESSAGE_TEXT_FIELDS)
-        probe = F.from_json(text, probe_schema)
-    for k in spec.MESSAGE_FIELDS:
-        v = parsed[k]
-        if strict_text_types and k in spec.MESSAGE_TEXT_FIELDS:
-            p = probe[k]
-            numeric = p.isNotNull() & ~F.isnan(p) & (F.abs(p) != float("inf"))
-            v = F.when(~numeric, v)
-        fields.append(F.when(ok, v).alias(k))
-    return F.struct(*fields)
+    kinds = {"number": "DOUBLE", "truth": "BOOLEAN"} if strict_text_types else {}
+    parses = F.struct(
+        is_json_object(text).alias("ok"), F.from_json(text, spec.MESSAGE_SCHEMA, {"mode": "PERMISSIVE"}).alias("parsed"),
+        *(F.from_json(text, ", ".join(f"{k} {t}" for k in spec.MESSAGE_TEXT_FIELDS)).alias(n) for n, t in kinds.items()),
+    )
+
+    def fields(m: Column) -> Column:
+        out = []
+        for k in spec.MESSAGE_FIELDS:
+            ok = m["ok"]
+            if strict_text_types and k in spec.MESSAGE_TEXT_FIELDS:
+                number = m["number"][k]
+                ok &= number.isNull() | F.isnan(number) | (F.abs(number) == float("inf"))
+                ok &= m["truth"][k].isNull()
+            out.append(F.when(ok, m["parsed"][k]).alias(k))
+        return F.struct(*out)
+
+    # Going through a list of one gives every parse a name, so each runs once.
+    return F.transform(F.array(parses), fields)[0]

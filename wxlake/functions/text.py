@@ -19,8 +19,9 @@ BOM = "﻿"
 # next lone quote ('""' inside stands for one quote) and keeps any text after
 # the closing quote up to the next ';'; an unclosed quote runs to the end.
 # Other fields run to the next ';'. Possessive quantifiers keep the matcher
-# iterative on very long lines.
-_FIELD = r'(?s)(?:^|(?<=;))("(?:[^"]++|"")*+(?:"[^;]*+)?|[^;"][^;]*+|)'
+# iterative on very long lines. Each match takes the ';' before its field, so a line
+# is read with one in front.
+_FIELD = r'(?s);("(?:[^"]++|"")*+(?:"[^;]*+)?|[^;"][^;]*+|)'
 _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 
@@ -54,7 +55,7 @@ def split_fields(line: Column) -> Column:
     Quotes around a field are removed and doubled quotes inside collapse to
     one; quotes elsewhere are literal. An empty line gives one empty field.
     """
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

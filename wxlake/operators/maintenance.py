@@ -9,6 +9,7 @@ Only partition keys and per-partition reports are collected to the driver.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,15 @@ def storage_listing(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _dir_of(key: tuple) -> str:
-    import urllib.parse
+#: Characters that Spark writes as %XX in partition directories.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def partition_dir(key: tuple) -> str:
+    """The directory of a partition below its table, as Spark names it."""
     parts = []
     for name, value in zip(KEYS, key):
-        text = spec.NULL_PARTITION_DIR if value is None else urllib.parse.quote(str(value), safe=" ")
+        text = spec.NULL_PARTITION_DIR if value is None else _ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", str(value))
         parts.append(f"{name}={text}")
     return "/".join(parts)
 
@@ -81,7 +86,7 @@ def rewrite_partitions(spark: SparkSession, table: str, location: str, keys: lis
     if got != expected:
         raise RuntimeError("staged row counts differ from the source; table left unchanged")
     for k in keys:
-        d = _dir_of(k)
+        d = partition_dir(k)
         for path in files.glob(f"{location}/{d}/*"):
             files.move(path, f"{retired}/{d}/{path.rsplit('/', 1)[1]}")
         for path in files.glob(f"{staged}/{d}/part-*"):
@@ -123,6 +128,8 @@ def compact_until_settled(spark: SparkSession, table: str, location: str, thresh
         out = compact(spark, table, location, threshold, cap).collect()
         if not out:
             break
+        if stuck := [r for r in out if r.files_after > threshold]:
+            raise RuntimeError(f"compaction left {len(stuck)} partitions with more than {threshold} files")
         done += [(r.country_code, r.year, r.month, run, r.files_before, r.row_count) for r in out]
     return spark.createDataFrame(done, schema)
 

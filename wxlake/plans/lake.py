@@ -16,6 +16,7 @@ from wxlake.operators import messages as msg
 from wxlake.operators import parse, validate
 from wxlake.operators import table as tbl
 from wxlake.operators.conform import conform
+from wxlake.operators.maintenance import partition_dir
 from wxlake.plans.ingest import validated
 from wxlake.sources.fs import Files
 from wxlake.sources.tables import read_table, work_dir
@@ -103,7 +104,7 @@ def backfill_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     headers, lines = validated(raw)
     write_validation_reports(headers, lines, raw, lake.reports)
     rows = conform(parse.parse_records(validate.accepted_lines(lines)))
-    lake.committer("backfill").commit(rows, 0)
+    lake.committer(f"backfill-{uuid.uuid4().hex[:8]}").commit(rows, 0)
     return lake.rows()
 
 
@@ -148,7 +149,8 @@ def restart_stream_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFr
         committer.commit(members.where(F.col("batch_id") == batch_id), batch_id)
     planned = msg.batch_members(messages.select(*msg.MSG_KEYS), batches).select(*msg.MSG_KEYS)
     tail = rows.join(planned, list(msg.MSG_KEYS), "left_anti")
-    next_id = (batches.agg(F.max("batch_id")).first()[0] or -1) + 1
+    last_id = batches.agg(F.max("batch_id")).first()[0]
+    next_id = 0 if last_id is None else last_id + 1
     committer.commit(tail, next_id)
     return lake.rows()
 
@@ -196,9 +198,7 @@ def replace_partition(spark: SparkSession, lake: Lake, rows: DataFrame, key: tup
     """Overwrite exactly one partition with ``rows``: stage the new files,
     check the staged row count, then swap the directory's files."""
     files = Files(spark)
-    part_dir = f"{lake.location}/" + "/".join(
-        f"{n}={spec.NULL_PARTITION_DIR if v is None else v}" for n, v in zip(spec.PARTITION_KEYS, key)
-    )
+    part_dir = f"{lake.location}/{partition_dir(key)}"
     staged = f"{lake.root}/_staging/reload-{uuid.uuid4().hex[:8]}"
     expected = rows.count()
     tbl.write_partitioned(rows, staged, mode="errorifexists")

@@ -42,13 +42,15 @@ class Files:
         self._fs(p).mkdirs(p)
 
     def move(self, src: str, dst: str) -> bool:
-        """Rename ``src`` to ``dst`` unless ``dst`` already exists."""
+        """Rename ``src`` to ``dst`` unless ``dst`` already exists; a failed rename raises."""
         s, d = self._path(src), self._path(dst)
         fs = self._fs(s)
         if fs.exists(d):
             return False
         fs.mkdirs(d.getParent())
-        return bool(fs.rename(s, d))
+        if not fs.rename(s, d):
+            raise OSError(f"could not move {src} to {dst}")
+        return True
 
     def list_files(self, path: str) -> list[tuple[str, int]]:
         """(path, size) of every file below ``path``, recursively."""
