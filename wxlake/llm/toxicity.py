@@ -100,7 +100,7 @@ def fit(positive: pa.Array, unlabelled: pa.Array, prior: float, words: int = 300
     return ToxicityModel(chosen, w[:-1], float(w[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_positive: int = 3000, most_unlabelled: int = 8000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most_positive: int = 1500, most_unlabelled: int = 4000) -> ToxicityModel:
     """Fit on up to ``most_positive`` confirmed toxic texts and ``most_unlabelled`` other rows of ``docs``.
 
     The prior is the toxic share of ``labels``. Rows are chosen by a hash of their
