@@ -2,13 +2,15 @@
 removal and catalog statistics.
 
 Rewrites follow one pattern: write the new files to a staging folder, check
-the staged row counts against the source, then swap the partition's files
-(old files move to a hidden ``_retired`` folder) and refresh the table.
+the staged row counts against the source, list the file moves in ``_swaps``,
+then carry them out (old files go to a hidden ``_retired`` folder) and refresh
+the table. A swap that was cut short is finished before the next one.
 Only partition keys and per-partition reports are collected to the driver.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -64,35 +66,65 @@ def _keys_filter(keys: list):
     return text.isin([_key_text(k) for k in keys])
 
 
+def finish_swaps(spark: SparkSession, table: str, location: str) -> int:
+    """Carry out every listed swap of files that is not marked as done."""
+    files = Files(spark)
+    finished = 0
+    for path in files.glob(f"{location}/_swaps/*.json"):
+        if files.exists(f"{path}.done"):
+            continue
+        swap = json.loads(files.read_text(path))
+        files.move_all(swap["retire"])
+        files.move_all(swap["publish"])
+        tbl.register_partitions(spark, table, swap["partitions"])
+        files.touch(f"{path}.done")
+        finished += 1
+    if finished:
+        spark.catalog.refreshTable(table)
+    return finished
+
+
+def open_batches(spark: SparkSession, location: str) -> list[str]:
+    """Stream batches that have begun to enter the table and are not committed."""
+    files = Files(spark)
+    begun = {p.rsplit("/", 2)[1] for p in files.glob(f"{location}/_staging/*/moves.json")}
+    return sorted(begun - {p.rsplit("/", 1)[1] for p in files.glob(f"{location}/_commits/*")})
+
+
 def rewrite_partitions(spark: SparkSession, table: str, location: str, keys: list, rows: DataFrame,
-                       max_records_per_file: int | None = None) -> dict:
-    """Replace the files of the listed partitions with ``rows`` (which must
-    hold exactly the new rows of those partitions), one file per partition
-    unless ``max_records_per_file`` splits it. Returns staged row counts."""
+                       single_file: bool = False) -> dict:
+    """Replace the files of the listed partitions with ``rows``, which must
+    hold exactly the new rows of those partitions. Returns staged row counts.
+
+    ``single_file`` writes each partition as one file, by one task."""
     files = Files(spark)
     location = files.qualify(location.rstrip("/"))
+    if waiting := open_batches(spark, location):
+        raise RuntimeError(f"stream batches are not committed yet: {', '.join(waiting)}")
+    finish_swaps(spark, table, location)
     run = uuid.uuid4().hex[:10]
     staged = f"{location}/_staging/rewrite-{run}"
     retired = f"{location}/_retired/rewrite-{run}"
-    writer = rows.select(*spec.TABLE_COLUMNS).repartition(*KEYS).write.partitionBy(*KEYS)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
     expected = {tuple(r[:3]): r[3] for r in rows.groupBy(*KEYS).count().collect()}
-    writer.mode("errorifexists").parquet(staged)
+    if single_file:
+        rows.select(*spec.TABLE_COLUMNS).repartition(*KEYS).write.partitionBy(*KEYS).parquet(staged)
+    else:
+        tbl.write_partitioned(rows, staged, mode="errorifexists")
     got = {
         tuple(r[:3]): r[3]
         for r in spark.read.schema(spec.TABLE_DDL).parquet(staged).groupBy(*KEYS).count().collect()
     } if files.glob(f"{staged}/*/*/*/part-*") else {}
     if got != expected:
         raise RuntimeError("staged row counts differ from the source; table left unchanged")
-    for k in keys:
-        d = partition_dir(k)
-        for path in files.glob(f"{location}/{d}/*"):
-            files.move(path, f"{retired}/{d}/{path.rsplit('/', 1)[1]}")
-        for path in files.glob(f"{staged}/{d}/part-*"):
-            files.move(path, f"{location}/{d}/{path.rsplit('/', 1)[1]}")
-    tbl.register_partitions(spark, table, [k for k in keys if k in got])
-    spark.catalog.refreshTable(table)
+    moved = lambda source, target, name: [
+        (path, f"{target}/{d}/{path.rsplit('/', 1)[1]}")
+        for d in map(partition_dir, keys) for path in files.glob(f"{source}/{d}/{name}")
+    ]
+    files.put(f"{location}/_swaps/{run}.json", json.dumps({
+        "retire": moved(location, retired, "*"), "publish": moved(staged, location, "part-*"),
+        "partitions": [k for k in keys if k in got],
+    }))
+    finish_swaps(spark, table, location)
     return got
 
 
@@ -110,7 +142,7 @@ def compact(spark: SparkSession, table: str, location: str, threshold: int = 10,
         return spark.createDataFrame([], schema)
     keys = [p[:3] for p in picked]
     rows = tbl.table_rows(spark, table).where(_keys_filter(keys))
-    counts = rewrite_partitions(spark, table, location, keys, rows)
+    counts = rewrite_partitions(spark, table, location, keys, rows, single_file=True)
     after = storage.partition_file_counts(storage_listing(spark, location))
     after_counts = {tuple(r[:3]): r[3] for r in after.where(_keys_filter(keys)).select(*KEYS, "file_count").collect()}
     report = [(k[0], k[1], k[2], n, after_counts.get(tuple(k[:3]), 0), counts.get(tuple(k[:3]), 0)) for *k, n in picked]
@@ -146,5 +178,11 @@ def drop_duplicate_rows(spark: SparkSession, table: str, location: str) -> DataF
 
 
 def analyze(spark: SparkSession, table: str) -> None:
-    """Store table and column statistics in the catalog."""
+    """Store statistics of the table, its columns and each partition in the catalog."""
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+    spark.sql(f"ANALYZE TABLE {table} PARTITION ({', '.join(KEYS)}) COMPUTE STATISTICS")
+
+
+def register_found(spark: SparkSession, table: str, plan: DataFrame) -> int:
+    """Add the partitions that a registration plan lists as missing; repeating it changes nothing."""
+    return tbl.register_partitions(spark, table, tbl.partition_keys(plan.where("action = 'add'")))

@@ -21,14 +21,14 @@ MSG_KEYS = ("msg_partition", "msg_offset")
 OFFSET_BUCKET = 1 << 16
 
 
-def decoded(messages: DataFrame) -> DataFrame:
-    """Message coordinates, the 11 decoded fields and the malformed flag."""
+def decoded(messages: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Message coordinates, columns to keep, the 11 decoded fields and the malformed flag."""
     text = F.col("value").cast("string")
     return messages.select(
-        *MSG_KEYS, "msg_timestamp",
+        *MSG_KEYS, "msg_timestamp", *keep,
         decode_message(F.col("value")).alias("r"),
         (F.col("value").isNull() | ~is_json_object(text)).alias("malformed"),
-    ).select(*MSG_KEYS, "msg_timestamp", "r.*", "malformed")
+    ).select(*MSG_KEYS, "msg_timestamp", *keep, "r.*", "malformed")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

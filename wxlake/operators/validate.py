@@ -8,7 +8,9 @@ consecutive rejects aborts the rest of the file.
 Line order matters for the abort rule. Instead of one window over a whole
 file (one task per file), lines are cut into fixed blocks of ``line_no``;
 every block is scanned in parallel, a tiny per-block summary is combined in
-file order, and only per-file results come back to the lines.
+file order, and only per-file results come back to the lines. These are
+written first, so the planner sees how small they are and sends them to the
+lines; the text of the lines is never shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wxlake import spec
 from wxlake.functions.text import clean_line, is_blank, lstrip_ws, split_fields, strip_ws
+from wxlake.sources.tables import staged
 
 # Lines per block for the ordered run scan.
 DEFAULT_BLOCK_LINES = 1 << 20
@@ -85,10 +88,6 @@ def manifest_files(manifest: DataFrame, source_files: DataFrame) -> DataFrame:
     )
 
 
-def file_header_check(raw_lines: DataFrame, manifest: DataFrame, source_files: DataFrame) -> DataFrame:
-    return check_headers(manifest_files(manifest, source_files), raw_lines).drop("header_line_no")
-
-
 def classify_lines(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines of accepted files with their role.
 
@@ -183,8 +182,19 @@ def _before_abort(runs: DataFrame) -> Column:
 def validated_lines(raw_lines: DataFrame, headers: DataFrame, **kw) -> DataFrame:
     """Classified lines of accepted files with the file's abort line attached."""
     classified = classify_lines(raw_lines, headers)
-    runs = run_guard(classified, **kw)
-    return classified.join(runs.select("file_name", "abort_line_no"), "file_name", "left")
+    runs = staged(run_guard(classified, **kw).select("file_name", "abort_line_no"), "abort-lines")
+    return classified.join(runs, "file_name", "left")
+
+
+def validated(raw_lines: DataFrame, files: DataFrame | None = None, **kw) -> tuple[DataFrame, DataFrame]:
+    """The header check of ``files`` (by default all files with lines) and their classified lines.
+
+    Files without lines are reported as empty. Everything about whole files is
+    settled here once; each further use of the lines is one pass over them.
+    """
+    files = raw_lines.select("file_name").distinct() if files is None else files
+    headers = staged(check_headers(files, raw_lines), "headers")
+    return headers, validated_lines(raw_lines, headers, **kw)
 
 
 def header_rows_dropped(lines: DataFrame) -> DataFrame:

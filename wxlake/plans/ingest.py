@@ -9,26 +9,30 @@ from wxlake import spec
 from wxlake.functions.json import encode_record
 from wxlake.operators import parse, validate
 from wxlake.operators.conform import conform
-from wxlake.sources.tables import read_table
+from wxlake.sources.fs import Files
+from wxlake.sources.tables import read_table, staged, work_dir
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_lines")
 
 
-def _raw_files(raw: DataFrame) -> DataFrame:
-    return raw.select("file_name").distinct()
+def requested_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested files that exist at the source, with or without lines."""
+    return validate.manifest_files(
+        read_table(spark, data_dir, "landing_manifest"), read_table(spark, data_dir, "source_files")
+    )
 
 
-def validated(raw: DataFrame, **kw) -> tuple[DataFrame, DataFrame]:
-    """(header check of every file in raw lines, classified lines with abort points)."""
-    headers = validate.check_headers(_raw_files(raw), raw)
-    return headers, validate.validated_lines(raw, headers, **kw)
+def files_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files with landed lines and requested ones, so that empty files are reported too."""
+    landed = _raw(spark, data_dir).select("file_name")
+    return landed.union(requested_files(spark, data_dir)).distinct()
 
 
 def records_from_raw(raw: DataFrame, **kw) -> DataFrame:
     """Parsed records of every accepted line (file_name, line_no + 11 fields)."""
-    _, lines = validated(raw, **kw)
+    _, lines = validate.validated(raw, **kw)
     return parse.parse_records(validate.accepted_lines(lines))
 
 
@@ -44,46 +48,38 @@ def split_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested file present at the source: loaded or skipped, with the reason."""
-    return validate.file_header_check(
-        _raw(spark, data_dir),
-        read_table(spark, data_dir, "landing_manifest"),
-        read_table(spark, data_dir, "source_files"),
-    )
+    return validate.check_headers(requested_files(spark, data_dir), _raw(spark, data_dir)).drop("header_line_no")
 
 
 def header_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header lines removed from loaded files, leading and repeated ones."""
-    _, lines = validated(_raw(spark, data_dir))
+    _, lines = validate.validated(_raw(spark, data_dir))
     return validate.header_rows_dropped(lines)
 
 
 def raw_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of loaded files rejected for not having exactly 10 fields."""
-    _, lines = validated(_raw(spark, data_dir))
+    _, lines = validate.validated(_raw(spark, data_dir))
     return validate.raw_line_rejects(lines)
 
 
 def bad_run_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded file: whether and where 100 consecutive rejects abort it."""
     raw = _raw(spark, data_dir)
-    headers = validate.check_headers(_raw_files(raw), raw)
+    headers = staged(validate.check_headers(raw.select("file_name").distinct(), raw), "headers")
     return validate.guard_report(headers, validate.classify_lines(raw, headers))
 
 
 def ingest_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested file: header, rejected, accepted and ignored lines and status."""
     raw = _raw(spark, data_dir)
-    files = validate.manifest_files(
-        read_table(spark, data_dir, "landing_manifest"), read_table(spark, data_dir, "source_files")
-    )
-    headers = validate.check_headers(files, raw)
-    lines = validate.validated_lines(raw, headers)
+    headers, lines = validate.validated(raw, requested_files(spark, data_dir))
     return validate.ingest_counts(headers, raw, lines)
 
 
 def unparsed_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and numeric field: blank and unreadable values among accepted lines."""
-    _, lines = validated(_raw(spark, data_dir))
+    _, lines = validate.validated(_raw(spark, data_dir))
     return parse.unparsed_value_counts(validate.accepted_lines(lines))
 
 
@@ -103,9 +99,8 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_points(raw: DataFrame, progress: DataFrame) -> DataFrame:
     """Per file: the line a resumed load starts at, from the latest saved
-    position (ties: largest bytes_read); files without a save start at 0.
-    Files whose position is at or past the end of their last line get no
-    start line."""
+    position (ties: largest bytes_read), its last line and where that ends;
+    files without a save start at 0. Files read to the end are left out."""
     latest = progress.groupBy("file_name").agg(
         F.max(F.struct("saved_at", "bytes_read")).getField("bytes_read").alias("position")
     )
@@ -114,17 +109,27 @@ def resume_points(raw: DataFrame, progress: DataFrame) -> DataFrame:
     per_file = pos.groupBy("file_name").agg(
         F.max(F.when(F.col("byte_offset") <= F.col("position"), F.col("line_no"))).alias("start_line"),
         F.max(F.struct("line_no", (F.col("byte_offset") + F.col("n")).alias("end"))).getField("end").alias("end"),
+        F.max("line_no").alias("last_line"),
         F.first("position").alias("position"),
     )
     return per_file.where(F.col("position") < F.col("end")).select(
-        "file_name", F.coalesce("start_line", F.lit(0)).alias("start_line")
+        "file_name", F.coalesce("start_line", F.lit(0)).alias("start_line"), "last_line", F.col("end").alias("bytes_read")
     )
 
 
-def resume_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_file_ingest(spark: SparkSession, data_dir: str, saves: str | None = None) -> DataFrame:
     """Records of the lines a resumed load still has to read: from the line
-    holding each file's saved position on, validated as part of the whole file."""
-    raw = _raw(spark, data_dir)
-    starts = resume_points(raw, read_table(spark, data_dir, "ingest_progress"))
-    recs = records_from_raw(raw)
-    return recs.join(starts, "file_name").where(F.col("line_no") >= F.col("start_line")).drop("start_line")
+    holding each file's saved position on, validated as part of the whole file.
+
+    Once they are written, the new position of each file is added to the folder
+    ``saves``, and a later run with that folder goes on from there."""
+    raw, progress = _raw(spark, data_dir), read_table(spark, data_dir, "ingest_progress")
+    progress = progress.select("file_name", "bytes_read", "saved_at")
+    saves = saves or f"{work_dir(spark, 'progress')}/saves"
+    if Files(spark).glob(f"{saves}/part-*"):
+        progress = progress.unionByName(spark.read.parquet(saves))
+    starts = staged(resume_points(raw, progress), "resume-points")
+    unread = records_from_raw(raw).join(starts, "file_name").where(F.col("line_no") >= F.col("start_line"))
+    records = staged(unread.drop("start_line", "last_line", "bytes_read"), "resumed-records")
+    starts.select("file_name", "bytes_read", F.current_timestamp().alias("saved_at")).write.mode("append").parquet(saves)
+    return records

@@ -1,7 +1,7 @@
 """Jobs that write the lake: backfill, streaming ingest, restart, running
-counts and partition reloads. Each job builds its table in a fresh folder
-below the session's checkpoint root and returns what it wrote, read back
-through the catalog."""
+counts and partition reloads. Each job takes a ``Lake``, which may hold a table
+already, and returns the table read back through the catalog. Without one it
+makes a new table below the session's checkpoint root."""
 
 from __future__ import annotations
 
@@ -16,22 +16,28 @@ from wxlake.operators import messages as msg
 from wxlake.operators import parse, validate
 from wxlake.operators import table as tbl
 from wxlake.operators.conform import conform
-from wxlake.operators.maintenance import partition_dir
-from wxlake.plans.ingest import validated
+from wxlake.operators.maintenance import rewrite_partitions
+from wxlake.plans.ingest import files_to_load, records_from_raw, requested_files, resume_points
 from wxlake.sources.fs import Files
-from wxlake.sources.tables import read_table, work_dir
+from wxlake.sources.tables import read_table, staged, work_dir
 from wxlake.streaming import stream
 from wxlake.streaming.commit import TableCommitter
 
 PARTIALS_DDL = "station_id STRING, rows BIGINT, country_code STRING, year INT, month INT"
 PARTIALS_COLUMNS = ("station_id", "rows", "country_code", "year", "month")
-# Topic partitions of the file transport and messages per topic segment.
+# Topic partitions of the file transport and the most messages per topic segment.
 TOPIC_PARTITIONS = 3
-SEGMENT_MESSAGES = 2_500
+SEGMENT_MESSAGES = 1_000_000
+# Messages per segment where batches are capped: the cap is kept in whole segments.
+CAPPED_SEGMENT_MESSAGES = 2_500
 
 
 class Lake:
-    """Locations of one lake: table, checkpoints, topic and side outputs."""
+    """Locations of one lake: table, checkpoints, topic and side outputs.
+
+    Give ``root`` and ``table`` to work on a lasting lake. Each ``Lake`` object
+    writes its reports to a folder of its own.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str, root: str | None = None, table: str | None = None):
         self.spark = spark
@@ -40,7 +46,7 @@ class Lake:
         self.location = f"{self.root}/weather_data"
         self.topic = f"{self.root}/topic"
         self.checkpoint = f"{self.root}/checkpoints"
-        self.reports = f"{self.root}/reports"
+        self.reports = f"{self.root}/reports/{uuid.uuid4().hex[:10]}"
 
     def create(self) -> "Lake":
         tbl.create_table(self.spark, self.table, self.location)
@@ -53,8 +59,15 @@ class Lake:
         return TableCommitter(self.spark, self.table, self.location, tag, **kw)
 
 
+def stored_observations(spark: SparkSession, data_dir: str, purpose: str) -> Lake:
+    """A new lake whose table holds the stored observations."""
+    lake = Lake(spark, purpose).create()
+    lake.committer("load").commit(read_table(spark, data_dir, "weather_data").select(*spec.TABLE_COLUMNS), 0)
+    return lake
+
+
 def _write_report(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def write_validation_reports(headers: DataFrame, lines: DataFrame, raw: DataFrame, out: str) -> None:
@@ -81,13 +94,13 @@ def publish_messages(records: DataFrame, topic_dir: str, partitions: int = TOPIC
     out.write.mode("append").option("maxRecordsPerFile", SEGMENT_MESSAGES).parquet(topic_dir)
 
 
-def backfill_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_to_messages(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Validate and parse the landed files, publish each accepted line as a
     JSON message, write rejects and per-file status; return the published
     records decoded back from the topic."""
-    lake = Lake(spark, "backfill-messages")
+    lake = lake or Lake(spark, "backfill-messages")
     raw = read_table(spark, data_dir, "raw_lines")
-    headers, lines = validated(raw)
+    headers, lines = validate.validated(raw, files_to_load(spark, data_dir))
     write_validation_reports(headers, lines, raw, lake.reports)
     publish_messages(parse.parse_records(validate.accepted_lines(lines)), lake.topic)
     decoded = F.from_json(F.col("value").cast("string"), spec.PARSED_SCHEMA)
@@ -96,34 +109,40 @@ def backfill_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files straight into a new partitioned table (created
+def backfill_to_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load the landed files straight into a partitioned table (created
     if absent, partitions registered) with rejects and per-file status."""
-    lake = Lake(spark, "backfill-table").create()
+    lake = (lake or Lake(spark, "backfill-table")).create()
     raw = read_table(spark, data_dir, "raw_lines")
-    headers, lines = validated(raw)
+    headers, lines = validate.validated(raw, files_to_load(spark, data_dir))
     write_validation_reports(headers, lines, raw, lake.reports)
     rows = conform(parse.parse_records(validate.accepted_lines(lines)))
     lake.committer(f"backfill-{uuid.uuid4().hex[:8]}").commit(rows, 0)
     return lake.rows()
 
 
-def stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream every topic message from the earliest offset into a new table."""
-    lake = Lake(spark, "stream").create()
-    stream.publish_topic(read_table(spark, data_dir, "weather_messages"), lake.topic, SEGMENT_MESSAGES)
-    stream.run_to_table(spark, stream.file_messages(spark, lake.topic), lake.table, lake.location,
-                        lake.checkpoint, tag="stream")
+def stream_topic(lake: Lake) -> DataFrame:
+    """Stream the lake's topic into its table, from where the last run stopped."""
+    lake.create()
+    stream.run_to_table(lake.spark, stream.file_messages(lake.spark, lake.topic), lake.table, lake.location,
+                        f"{lake.checkpoint}/stream", tag="stream")
     return lake.rows()
 
 
+def stream_to_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Put the messages into a topic and stream them all into a table."""
+    lake = lake or Lake(spark, "stream")
+    stream.publish_topic(read_table(spark, data_dir, "weather_messages"), lake.topic, SEGMENT_MESSAGES)
+    return stream_topic(lake)
+
+
 def stream_with_intake_cap(spark: SparkSession, data_dir: str, max_messages: int = 10_000,
                            processing_time: str | None = None) -> DataFrame:
     """The message stream with at most ``max_messages`` per batch. A finite
     run drains the topic and stops; pass ``processing_time='10 seconds'`` to
     trigger on a fixed interval instead."""
     lake = Lake(spark, "stream-capped").create()
-    per_segment = min(SEGMENT_MESSAGES, max_messages)
+    per_segment = min(CAPPED_SEGMENT_MESSAGES, max_messages)
     stream.publish_topic(read_table(spark, data_dir, "weather_messages"), lake.topic, per_segment)
     src = stream.file_messages(spark, lake.topic, max_segments_per_trigger=max(1, max_messages // per_segment))
     q = stream.run_to_table(spark, src, lake.table, lake.location, lake.checkpoint, tag="capped",
@@ -134,24 +153,84 @@ def stream_with_intake_cap(spark: SparkSession, data_dir: str, max_messages: int
     return lake.rows()
 
 
-def restart_stream_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_undone(lake: Lake, messages: DataFrame, batches: DataFrame) -> None:
+    """Write every message that no committed batch covers, once.
+
+    Uncommitted batches keep their offset ranges. Messages past every range
+    become one more batch, whose ranges are noted in the lake before anything
+    is written, so a restart finds them again. Only these messages are decoded.
+    """
+    spark, keys = lake.spark, list(msg.MSG_KEYS)
+    committer, notes, files = lake.committer("restart"), f"{lake.checkpoint}/planned", Files(spark)
+    log = batches.select("batch_id", "msg_partition", "start_offset", "end_offset", "committed")
+    if noted := files.glob(f"{notes}/*/part-*"):
+        log = log.unionByName(spark.read.schema(log.schema).parquet(*noted))
+    offsets = messages.select(*keys)
+    last_id = log.agg(F.max("batch_id")).first()[0]
+    new = offsets.join(msg.batch_members(offsets, log).select(*keys), keys, "left_anti").groupBy("msg_partition").agg(
+        F.min("msg_offset").alias("start_offset"), (F.max("msg_offset") + 1).alias("end_offset")
+    )
+    note = f"{notes}/{uuid.uuid4().hex}"
+    new.select(F.lit(0 if last_id is None else last_id + 1).cast("long").alias("batch_id"), "*", F.lit(False).alias("committed")).write.parquet(note)
+    log = log.unionByName(spark.read.schema(log.schema).parquet(note))
+    ids = [r.batch_id for r in log.where("NOT committed").select("batch_id").distinct().orderBy("batch_id").collect()]
+    waiting = [i for i in ids if not committer.is_committed(i)]
+    if not waiting:
+        return
+    is_open = ~F.col("committed") & F.col("batch_id").isin(waiting)
+    done = msg.batch_members(offsets, log.where(~is_open)).select(*keys)
+    undone = msg.batch_members(offsets, log.where(is_open)).groupBy(*keys).agg(F.min("batch_id").alias("batch_id"))
+    picked = messages.join(undone.join(done, keys, "left_anti"), keys)
+    rows = staged(conform(msg.decoded(picked, keep=("batch_id",)), keep=("batch_id",)), "undone", by=("batch_id",))
+    for batch_id in waiting:
+        committer.commit(rows.where(F.col("batch_id") == batch_id), batch_id)
+
+
+def restart_stream_from_checkpoint(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Resume from the batch log: replay uncommitted batches with their
     recorded ranges, then the messages past every planned range, each
-    committed once; return the rows this restart wrote."""
-    lake = Lake(spark, "restart").create()
-    messages = read_table(spark, data_dir, "weather_messages")
-    batches = read_table(spark, data_dir, "stream_batches")
-    committer = lake.committer("restart")
-    rows = msg.conformed(messages)
-    members = msg.batch_members(rows, batches)
-    uncommitted = [r.batch_id for r in batches.where(~F.col("committed")).select("batch_id").distinct().orderBy("batch_id").collect()]
-    for batch_id in uncommitted:
-        committer.commit(members.where(F.col("batch_id") == batch_id), batch_id)
-    planned = msg.batch_members(messages.select(*msg.MSG_KEYS), batches).select(*msg.MSG_KEYS)
-    tail = rows.join(planned, list(msg.MSG_KEYS), "left_anti")
-    last_id = batches.agg(F.max("batch_id")).first()[0]
-    next_id = 0 if last_id is None else last_id + 1
-    committer.commit(tail, next_id)
+    committed once; return the table's rows (by default, a new table's)."""
+    lake = (lake or Lake(spark, "restart")).create()
+    replay_undone(lake, read_table(spark, data_dir, "weather_messages"), read_table(spark, data_dir, "stream_batches"))
+    return lake.rows()
+
+
+def load_unread_lines(lake: Lake, raw: DataFrame, progress: DataFrame) -> None:
+    """Append the records of lines past each file's saved position.
+
+    What a load covers is noted in the lake before anything is written, and
+    counts as progress once its rows are committed. A restart first finishes
+    the load that was cut short.
+    """
+    spark, committer, files = lake.spark, lake.committer("lines"), Files(lake.spark)
+    notes = f"{lake.checkpoint}/loads"
+    noted = len(files.glob(f"{notes}/*/_SUCCESS"))
+
+    def finish(number: int) -> None:
+        if committer.is_committed(number):
+            return
+        part = spark.read.parquet(f"{notes}/{number}")
+        fresh = records_from_raw(raw).join(part, "file_name").where("line_no BETWEEN start_line AND last_line")
+        committer.commit(conform(fresh), number)
+
+    if noted:
+        finish(noted - 1)
+        progress = progress.select("file_name", "bytes_read", "saved_at").unionByName(
+            spark.read.parquet(*[f"{notes}/{n}" for n in range(noted)]).select("file_name", "bytes_read", "saved_at"))
+    resume_points(raw, progress).withColumn("saved_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{notes}/{noted}")
+    finish(noted)
+
+
+def catch_up_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Bring a table up to date after an interruption: append the messages and
+    station-file lines that it lacks. By default the table is a new one with
+    the stored observations; a second run on the same lake adds nothing."""
+    lake = lake or stored_observations(spark, data_dir, "catch-up")
+    replay_undone(lake, read_table(spark, data_dir, "weather_messages"), read_table(spark, data_dir, "stream_batches"))
+    raw = read_table(spark, data_dir, "raw_lines")
+    headers, lines = validate.validated(raw, files_to_load(spark, data_dir))
+    write_validation_reports(headers, lines, raw, lake.reports)
+    load_unread_lines(lake, raw, read_table(spark, data_dir, "ingest_progress"))
     return lake.rows()
 
 
@@ -179,47 +258,23 @@ def reload_partition_from_files(spark: SparkSession, data_dir: str, country_code
                                 year: int | None = 2020, month: int | None = 1) -> DataFrame:
     """Replace one partition of a copy of the table with rows re-ingested
     from the raw files; other partitions keep their files."""
-    lake = Lake(spark, "reload").create()
-    weather = read_table(spark, data_dir, "weather_data")
-    lake.committer("load").commit(weather.select(*spec.TABLE_COLUMNS), 0)
-    raw = read_table(spark, data_dir, "raw_lines")
-    headers, lines = validated(raw)
-    fresh = conform(parse.parse_records(validate.accepted_lines(lines)))
+    lake = stored_observations(spark, data_dir, "reload")
+    fresh = conform(records_from_raw(read_table(spark, data_dir, "raw_lines")))
     key = (
         F.col("country_code").eqNullSafe(F.lit(country_code))
         & F.col("year").eqNullSafe(F.lit(year).cast("int"))
         & F.col("month").eqNullSafe(F.lit(month).cast("int"))
     )
-    replace_partition(spark, lake, fresh.where(key), (country_code, year, month))
+    rewrite_partitions(spark, lake.table, lake.location, [(country_code, year, month)], fresh.where(key))
     return tbl.read_partition(spark, lake.table, country_code, year, month)
 
 
-def replace_partition(spark: SparkSession, lake: Lake, rows: DataFrame, key: tuple) -> None:
-    """Overwrite exactly one partition with ``rows``: stage the new files,
-    check the staged row count, then swap the directory's files."""
-    files = Files(spark)
-    part_dir = f"{lake.location}/{partition_dir(key)}"
-    staged = f"{lake.root}/_staging/reload-{uuid.uuid4().hex[:8]}"
-    expected = rows.count()
-    tbl.write_partitioned(rows, staged, mode="errorifexists")
-    got = spark.read.parquet(staged).count() if files.glob(f"{staged}/*/*/*/part-*") else 0
-    if got != expected:
-        raise RuntimeError(f"staged {got} rows, expected {expected}")
-    retired = f"{lake.root}/_retired/reload-{uuid.uuid4().hex[:8]}"
-    for path in files.glob(f"{part_dir}/*"):
-        files.move(path, f"{retired}/{path.rsplit('/', 1)[1]}")
-    for path in files.glob(f"{staged}/*/*/*/part-*"):
-        files.move(path, f"{part_dir}/{path.rsplit('/', 1)[1]}")
-    tbl.register_partitions(spark, lake.table, [key])
-    spark.catalog.refreshTable(lake.table)
-
-
-def end_to_end_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land the requested files, validate and publish their lines as
-    messages, and stream the messages into a new partitioned table."""
+    messages, and stream the messages into a partitioned table."""
     from wxlake.sources.landing import landing_plan
 
-    lake = Lake(spark, "ingest").create()
+    lake = (lake or Lake(spark, "ingest")).create()
     plan = landing_plan(
         read_table(spark, data_dir, "landing_manifest"),
         read_table(spark, data_dir, "source_files"),
@@ -228,7 +283,7 @@ def end_to_end_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     _write_report(plan, f"{lake.reports}/landing")
     present = plan.where(F.col("status") != "missing").select("file_name")
     raw = read_table(spark, data_dir, "raw_lines").join(present, "file_name", "left_semi")
-    headers, lines = validated(raw)
+    headers, lines = validate.validated(raw, requested_files(spark, data_dir))
     write_validation_reports(headers, lines, raw, lake.reports)
     publish_messages(parse.parse_records(validate.accepted_lines(lines)), lake.topic)
     stream.run_to_table(spark, stream.file_messages(spark, lake.topic, max_segments_per_trigger=4),

@@ -3,9 +3,16 @@ file moves (metadata operations only; data never passes the driver)."""
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
+#: File moves under way at a time; each is a metadata call.
+MOVE_THREADS = 16
+
+
 class Files:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -32,6 +39,20 @@ class Files:
         out.write(bytearray(text.encode("utf-8")))
         out.close()
 
+    def put(self, path: str, text: str) -> None:
+        """Write a small text file that appears whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        self.touch(draft, text)
+        self.move(draft, path)
+
+    def read_text(self, path: str) -> str:
+        p = self._path(path)
+        stream = self._fs(p).open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def glob(self, pattern: str) -> list[str]:
         p = self._path(pattern)
         st = self._fs(p).globStatus(p)
@@ -52,6 +73,11 @@ class Files:
             raise OSError(f"could not move {src} to {dst}")
         return True
 
+    def move_all(self, moves: list) -> None:
+        """Carry out (source, destination) moves; those done before are skipped."""
+        with ThreadPoolExecutor(max_workers=MOVE_THREADS) as pool:
+            list(pool.map(lambda m: self.move(*m), moves))
+
     def list_files(self, path: str) -> list[tuple[str, int]]:
         """(path, size) of every file below ``path``, recursively."""
         p = self._path(path)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wxlake.sources.fs import Files
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
@@ -38,6 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    Files(spark).mkdirs(path)
     return path
+
+
+def staged(df: DataFrame, purpose: str, by: tuple = ()) -> DataFrame:
+    """Write ``df`` below the checkpoint root and read it back.
+
+    Later steps start from these files, and the planner knows their size, so it
+    can send a small table to a large one instead of shuffling both. ``by`` names
+    columns to lay the files out by, for later filters on them.
+    """
+    path = f"{work_dir(df.sparkSession, purpose)}/rows"
+    df.write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

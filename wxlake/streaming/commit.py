@@ -6,10 +6,11 @@ committed in four idempotent steps:
 1. stage: write the batch's rows under ``_staging/<tag>-<batch>/attempt-*``;
    an attempt that finished (``_SUCCESS``) is reused on replay, an
    unfinished one is ignored (paths starting with '_' are invisible);
-2. publish: move each staged file into its partition directory under a name
-   carrying the tag and batch id; files already moved are skipped;
-3. register: add the touched partitions (taken from the staged directory
-   names, no extra pass over the data) to the catalog;
+2. publish: list the staged files' moves into their partition directories in
+   ``moves.json``, then carry them out; a replay works from the same list and
+   skips files already moved;
+3. register: add the touched partitions (taken from that list, no extra pass
+   over the data or the table) to the catalog;
 4. mark: write ``_commits/<tag>-<batch>``. A replay of a marked batch does
    nothing.
 
@@ -22,7 +23,6 @@ from __future__ import annotations
 import json
 import urllib.parse
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,10 +31,6 @@ from wxlake.operators import table as tbl
 from wxlake.sources.fs import Files
 
 
-# Concurrent file renames while publishing a batch.
-PUBLISH_THREADS = 16
-
-
 def _partition_value(text: str, numeric: bool):
     if text == spec.NULL_PARTITION_DIR:
         return None
@@ -79,29 +75,26 @@ class TableCommitter:
         tbl.write_partitioned(rows, attempt, mode="errorifexists", columns=self.columns)
         return attempt
 
-    def _publish(self, attempt: str, batch_id: int) -> list:
-        keys = set()
-        staged = self.files.glob(f"{attempt}/country_code=*/year=*/month=*/part-*")
-        moved = self.files.glob(f"{self.location}/country_code=*/year=*/month=*/{self.tag}-b{batch_id}-*")
-        for path in moved:
-            keys.add(keys_of_dir(path[len(self.location) + 1:].rsplit("/", 1)[0]))
-        moves = []
-        for path in staged:
-            rel_dir, name = path[len(attempt) + 1:].rsplit("/", 1)
-            moves.append((path, f"{self.location}/{rel_dir}/{self.tag}-b{batch_id}-{name}"))
-            keys.add(keys_of_dir(rel_dir))
-        # Renames are metadata calls; issue them concurrently.
-        with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-            list(pool.map(lambda m: self.files.move(*m), moves))
-        return sorted(keys, key=lambda k: tuple("" if x is None else str(x) for x in k))
+    def _moves(self, rows: DataFrame, batch_id: int) -> list:
+        """The batch's file moves, staging its rows unless that was done before."""
+        listed = f"{self.location}/_staging/{self.tag}-{batch_id}/moves.json"
+        if not self.files.exists(listed):
+            attempt = self._stage(rows, batch_id)
+            moves = []
+            for path in self.files.glob(f"{attempt}/country_code=*/year=*/month=*/part-*"):
+                rel_dir, name = path[len(attempt) + 1:].rsplit("/", 1)
+                moves.append((path, f"{self.location}/{rel_dir}/{self.tag}-b{batch_id}-{name}"))
+            self.files.put(listed, json.dumps(moves))
+        return json.loads(self.files.read_text(listed))
 
     def commit(self, rows: DataFrame, batch_id: int) -> bool:
         """Commit one batch; returns False when it was committed before."""
         if self.is_committed(batch_id):
             return False
-        attempt = self._stage(rows, batch_id)
-        keys = self._publish(attempt, batch_id)
-        tbl.register_partitions(self.spark, self.table, keys)
+        moves = self._moves(rows, batch_id)
+        self.files.move_all(moves)
+        keys = {keys_of_dir(to[len(self.location) + 1:].rsplit("/", 1)[0]) for _, to in moves}
+        tbl.register_partitions(self.spark, self.table, list(keys))
         self.files.touch(self.marker(batch_id), json.dumps({"batch_id": batch_id, "partitions": len(keys)}))
         return True
 
