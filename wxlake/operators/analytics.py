@@ -428,31 +428,6 @@ HAVING count(DISTINCT name) > 1 OR count(DISTINCT (latitude, longitude)) > 1
 """
 
 
-def _most_common(rows: DataFrame, keep: Column, *values: str) -> DataFrame:
-    """Per station, the most frequent value (tuple) among rows where ``keep``
-    holds; ties go to the smallest value."""
-    counts = rows.where(keep).groupBy("station_id", *values).agg(F.count("*").alias("n"))
-    best = F.min(F.struct((-F.col("n")).alias("neg"), *[F.col(v) for v in values]))
-    return counts.groupBy("station_id").agg(best.alias("b")).select(
-        "station_id", *[F.col(f"b.{v}").alias(v) for v in values]
-    )
-
-
-def station_reference(weather: DataFrame) -> DataFrame:
-    rows = weather.where(F.col("station_id").isNotNull())
-    stations = rows.groupBy("station_id").agg(
-        F.min("record_date").alias("first_date"), F.max("record_date").alias("last_date")
-    )
-    name = _most_common(rows, F.col("name") != "", "name")
-    loc = _most_common(rows, ~((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0)), "latitude", "longitude")
-    elev = _most_common(rows, (F.col("elevation") != 0.0) & ~F.isnan("elevation"), "elevation")
-    cc = _most_common(rows, F.col("country_code") != spec.COUNTRY_DEFAULT, "country_code")
-    out = stations
-    for part in (name, loc, elev, cc):
-        out = out.join(part, "station_id", "left")
-    return out.select("station_id", "name", "latitude", "longitude", "elevation", "country_code", "first_date", "last_date")
-
-
 # --- day-ordered reports -----------------------------------------------------
 
 def cumulative_precipitation(weather: DataFrame) -> DataFrame:

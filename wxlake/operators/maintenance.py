@@ -59,7 +59,7 @@ def _key_text(values) -> str:
     return "\u0001".join(_NULL_TOKEN if v is None else str(v) for v in values)
 
 
-def _keys_filter(keys: list):
+def in_partitions(keys: list):
     """Rows of the listed partitions. The test is over partition columns
     only, so the scan prunes every other partition directory."""
     text = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit(_NULL_TOKEN)) for k in KEYS])
@@ -141,10 +141,10 @@ def compact(spark: SparkSession, table: str, location: str, threshold: int = 10,
     if not picked:
         return spark.createDataFrame([], schema)
     keys = [p[:3] for p in picked]
-    rows = tbl.table_rows(spark, table).where(_keys_filter(keys))
+    rows = tbl.table_rows(spark, table).where(in_partitions(keys))
     counts = rewrite_partitions(spark, table, location, keys, rows, single_file=True)
     after = storage.partition_file_counts(storage_listing(spark, location))
-    after_counts = {tuple(r[:3]): r[3] for r in after.where(_keys_filter(keys)).select(*KEYS, "file_count").collect()}
+    after_counts = {tuple(r[:3]): r[3] for r in after.where(in_partitions(keys)).select(*KEYS, "file_count").collect()}
     report = [(k[0], k[1], k[2], n, after_counts.get(tuple(k[:3]), 0), counts.get(tuple(k[:3]), 0)) for *k, n in picked]
     return spark.createDataFrame(report, schema)
 
@@ -173,7 +173,7 @@ def drop_duplicate_rows(spark: SparkSession, table: str, location: str) -> DataF
     repeats = rows.groupBy(*spec.TABLE_COLUMNS).count().where(F.col("count") > 1)
     keys = [tuple(r) for r in repeats.select(*KEYS).distinct().collect()]
     if keys:
-        rewrite_partitions(spark, table, location, keys, rows.where(_keys_filter(keys)).distinct())
+        rewrite_partitions(spark, table, location, keys, rows.where(in_partitions(keys)).distinct())
     return tbl.table_rows(spark, table)
 
 

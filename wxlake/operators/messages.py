@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake import spec
+from wxlake.functions.dates import lenient_date
 from wxlake.functions.json import decode_message, is_json_object
 from wxlake.operators.conform import conform
 
@@ -87,6 +88,20 @@ def duplicate_values(messages: DataFrame) -> DataFrame:
     )
 
 
+def curated_station_days(messages: DataFrame) -> DataFrame:
+    """Per station and day, the number of different readings and the mean of each measurement.
+
+    Messages with the same fields are one reading. Missing and non-finite values
+    don't enter a mean, and a mean of nothing is null.
+    """
+    readings = decoded(messages).where("NOT malformed").select(*spec.MESSAGE_FIELDS).distinct()
+    mean = lambda c: F.avg(F.when(~F.isnan(c) & (F.abs(c) != float("inf")), F.col(c).cast("double")))
+    days = readings.withColumn("record_date", lenient_date(F.col("date"))).where("ghcn_din IS NOT NULL AND record_date IS NOT NULL")
+    return days.groupBy(F.col("ghcn_din").alias("station_id"), "record_date").agg(
+        F.count("*").alias("readings"), *(mean(c).alias(spec.RENAMES.get(c, c)) for c in ("tmax", "tmin", "prcp", "snow"))
+    )
+
+
 def batch_members(messages: DataFrame, batches: DataFrame) -> DataFrame:
     """Messages joined to the batch-log row whose range holds their offset."""
     b = batches.where(F.col("end_offset") > F.col("start_offset")).withColumn(

@@ -24,66 +24,39 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def _value_text(c: str, dtype: T.DataType) -> Column:
-    """A text form that keeps distinct values distinct (-0.0 counts as 0.0)."""
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(F.col(c) == 0.0, F.lit(0.0)).otherwise(F.col(c)).cast("string")
-    return F.col(c).cast("string")
-
-
-def _distinct_counts(df: DataFrame, columns: list[str], exact: bool) -> DataFrame:
-    """column_name and its distinct non-null values, exact or sketched.
-
-    Values of all columns go through one aggregation keyed by column name,
-    so a single sketch (or one dedupe shuffle) serves every column.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), _value_text(c, types[c]).alias("v")) for c in columns
-    ]))
-    values = df.select(pairs.alias("p")).select("p.*").where(F.col("v").isNotNull())
-    if exact:
-        return values.distinct().groupBy("column_name").agg(F.count("*").alias("distinct_count"))
-    return values.groupBy("column_name").agg(F.approx_count_distinct("v", SKETCH_RSD).alias("distinct_count"))
-
-
-def _profile(df: DataFrame, columns: list[str], exact: bool) -> DataFrame:
+def _profile(df: DataFrame, columns, distinct, keys=()) -> DataFrame:
+    """Per ``keys`` and column: rows, nulls, distinct values, least and greatest value, all in one aggregation."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count("*").alias("__rows")]
+    aggs = [F.count("*").alias("row_count")]
     for i, c in enumerate(columns):
         aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
+            F.count_if(F.col(c).isNull()).alias(f"nulls{i}"), distinct(c).alias(f"distinct{i}"),
+            F.min(c).alias(f"least{i}"), F.max(c).alias(f"greatest{i}"),
         ]
-    one = df.agg(*aggs)
     rows = [
         F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("__rows").alias("row_count"),
-            F.col(f"n{i}").cast("long").alias("null_count"),
-            _as_text(F.col(f"lo{i}"), types[c]).alias("min_value"),
-            _as_text(F.col(f"hi{i}"), types[c]).alias("max_value"),
+            F.lit(c).alias("column_name"), F.col("row_count"),
+            F.col(f"nulls{i}").alias("null_count"), F.col(f"distinct{i}").alias("distinct_count"),
+            _as_text(F.col(f"least{i}"), types[c]).alias("min_value"), _as_text(F.col(f"greatest{i}"), types[c]).alias("max_value"),
         )
         for i, c in enumerate(columns)
     ]
-    basic = one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-    distinct = _distinct_counts(df, columns, exact)
-    return basic.join(distinct, "column_name", "left").select(
-        "column_name", "row_count", "null_count",
-        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
-        "min_value", "max_value",
-    )
+    return df.groupBy(*keys).agg(*aggs).select(*keys, F.explode(F.array(*rows)).alias("r")).select(*keys, "r.*")
 
 
 def column_profile(weather: DataFrame, columns=spec.TABLE_COLUMNS) -> DataFrame:
     """Exact rows, nulls, distinct values, least and greatest value per column."""
-    return _profile(weather, list(columns), exact=True)
+    return _profile(weather, columns, F.count_distinct)
+
+
+def partition_profile(weather: DataFrame) -> DataFrame:
+    """The profile of each partition's data columns."""
+    return _profile(weather, spec.DATA_COLUMNS, F.count_distinct, spec.PARTITION_KEYS)
 
 
 def estimated_profile(weather: DataFrame, columns=spec.TABLE_COLUMNS) -> DataFrame:
     """As ``column_profile`` with sketched distinct counts (est_distinct)."""
-    out = _profile(weather, list(columns), exact=False)
+    out = _profile(weather, columns, lambda c: F.approx_count_distinct(c, SKETCH_RSD))
     return out.withColumnRenamed("distinct_count", "est_distinct")
 
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from wxlake import spec
 from wxlake.functions.json import encode_record
+from wxlake.operators import corrections, parse, reference, validate
 from wxlake.operators import messages as msg
-from wxlake.operators import parse, validate
 from wxlake.operators import table as tbl
 from wxlake.operators.conform import conform
-from wxlake.operators.maintenance import rewrite_partitions
+from wxlake.operators.maintenance import in_partitions, rewrite_partitions
 from wxlake.plans.ingest import files_to_load, records_from_raw, requested_files, resume_points
 from wxlake.sources.fs import Files
 from wxlake.sources.tables import read_table, staged, work_dir
@@ -35,8 +35,8 @@ CAPPED_SEGMENT_MESSAGES = 2_500
 class Lake:
     """Locations of one lake: table, checkpoints, topic and side outputs.
 
-    Give ``root`` and ``table`` to work on a lasting lake. Each ``Lake`` object
-    writes its reports to a folder of its own.
+    Give ``root`` and ``table`` to work on a lasting lake. Reports of each run
+    are added to those before, with the time in ``reported_at``.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, root: str | None = None, table: str | None = None):
@@ -46,7 +46,7 @@ class Lake:
         self.location = f"{self.root}/weather_data"
         self.topic = f"{self.root}/topic"
         self.checkpoint = f"{self.root}/checkpoints"
-        self.reports = f"{self.root}/reports/{uuid.uuid4().hex[:10]}"
+        self.reports = f"{self.root}/reports"
 
     def create(self) -> "Lake":
         tbl.create_table(self.spark, self.table, self.location)
@@ -55,6 +55,15 @@ class Lake:
     def rows(self) -> DataFrame:
         return tbl.table_rows(self.spark, self.table)
 
+    def save(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write derived rows to a new folder and let the view ``<table>_<name>`` show them from now on."""
+        view, path = f"{self.table}_{name}", f"{self.root}/{name}/{uuid.uuid4().hex[:10]}"
+        rows.write.parquet(path)
+        if "." in view:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.split('.')[0]}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+        return self.spark.table(view)
+
     def committer(self, tag: str, **kw) -> TableCommitter:
         return TableCommitter(self.spark, self.table, self.location, tag, **kw)
 
@@ -67,7 +76,7 @@ def stored_observations(spark: SparkSession, data_dir: str, purpose: str) -> Lak
 
 
 def _write_report(df: DataFrame, path: str) -> None:
-    df.write.parquet(path)
+    df.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(path)
 
 
 def write_validation_reports(headers: DataFrame, lines: DataFrame, raw: DataFrame, out: str) -> None:
@@ -269,6 +278,61 @@ def reload_partition_from_files(spark: SparkSession, data_dir: str, country_code
     return tbl.read_partition(spark, lake.table, country_code, year, month)
 
 
+def merge_station_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load re-delivered station files so that their readings replace the
+    stored ones of the same station and day. New rows without station or date
+    are set aside below the lake's reports. Only partitions that lose or gain
+    rows are rewritten."""
+    lake = lake or stored_observations(spark, data_dir, "merge")
+    raw = read_table(spark, data_dir, "raw_lines")
+    headers, lines = validate.validated(raw, files_to_load(spark, data_dir))
+    write_validation_reports(headers, lines, raw, lake.reports)
+    fresh, aside = corrections.split_dated(staged(conform(parse.parse_records(validate.accepted_lines(lines))), "delivered"))
+    _write_report(aside, f"{lake.reports}/set_aside")
+    stored = lake.rows()
+    keys = tbl.partition_keys(corrections.superseded(stored, fresh).unionByName(fresh))
+    if keys:
+        rows = corrections.kept(stored.where(in_partitions(keys)), fresh).unionByName(fresh)
+        rewrite_partitions(spark, lake.table, lake.location, keys, rows)
+    return lake.rows()
+
+
+def repair_country_codes(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Move rows stored under a missing or malformed country code to their
+    station's country, rewriting only partitions that lose or gain rows. The
+    rows moved per old and new code are reported."""
+    lake = lake or stored_observations(spark, data_dir, "countries")
+    repaired = staged(corrections.repaired_country_codes(lake.rows()), "repaired")
+    moved = repaired.where("old_code IS DISTINCT FROM country_code")
+    _write_report(moved.groupBy("old_code", "country_code").agg(F.count("*").alias("rows")), f"{lake.reports}/moved_codes")
+    keys = tbl.partition_keys(moved.select(F.col("old_code").alias("country_code"), "year", "month").union(moved.select(*spec.PARTITION_KEYS)))
+    if keys:
+        rewrite_partitions(spark, lake.table, lake.location, keys, repaired.where(in_partitions(keys)).select(*spec.TABLE_COLUMNS))
+    return lake.rows()
+
+
+def curated_station_days(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Build the table of one row per station and day from the messages."""
+    lake = lake or Lake(spark, "station-days")
+    return lake.save(msg.curated_station_days(read_table(spark, data_dir, "weather_messages")), "station_days")
+
+
+def station_reference_scd(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Build the dated history of each station's name, location, elevation and country."""
+    lake = lake or Lake(spark, "station-history")
+    return lake.save(reference.station_history(read_table(spark, data_dir, "weather_data")), "station_history")
+
+
+def replay_table_to_topic(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Publish every stored observation as a message again; return the
+    fields of the messages in the topic."""
+    lake = lake or Lake(spark, "replay")
+    messages = stream.observation_messages(read_table(spark, data_dir, "weather_data"))
+    stream.publish_topic(messages, lake.topic, SEGMENT_MESSAGES)
+    sent = F.from_json(F.col("value").cast("string"), spec.PARSED_SCHEMA)
+    return spark.read.parquet(lake.topic).select(sent.alias("r")).select("r.*")
+
+
 def end_to_end_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land the requested files, validate and publish their lines as
     messages, and stream the messages into a partitioned table."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxlake.operators import analytics, messages, stats, storage
+from wxlake.operators import analytics, messages, reference, stats, storage
 from wxlake.sources.tables import read_table
 
 
@@ -159,7 +159,7 @@ def station_metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reference row per station from its most common attributes."""
-    return analytics.station_reference(_weather(spark, data_dir))
+    return reference.station_reference(_weather(spark, data_dir))
 
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +195,11 @@ def partition_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.partition_file_counts(_listing(spark, data_dir))
 
 
+def partition_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest record date and file time per partition, to spot partitions that are no longer fed."""
+    return storage.partition_freshness(_weather(spark, data_dir), _listing(spark, data_dir))
+
+
 def compaction_candidates(spark: SparkSession, data_dir: str, threshold: int = 10,
                           cap: int | None = None) -> DataFrame:
     """Partitions a compaction run should rewrite, worst first."""
