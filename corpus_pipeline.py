@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from wxlake.llm import block_naming, language, mixing, near_duplicates, packing
 from wxlake.llm.common import documents, staged
@@ -21,9 +21,11 @@ def in_known_language(spark, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def without_copies(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text."""
-    dropped = block_naming.name_documents(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each text: the one with the largest number, also where numbers repeat or are missing."""
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    keyed = rows.select(F.struct("doc.doc_id", "row").alias("place"), "doc.text")
+    dropped = block_naming.name_documents(keyed, key="place").where("NOT kept").select("place.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def without_near_copies(spark, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wxlake.llm import block_naming, chat, language, mixing, near_duplicates, packing, pseudonyms, quality, token_store, toxicity
 
 COLUMNS = "doc_id long, text string, source string, lang string, size string, doc string"
@@ -77,6 +78,14 @@ def test_duplicates_agree_with_sql(spark, sf_dir):
     assert (got.values == want.values).all()
 
 
+def test_one_row_of_each_text_stays_in_the_corpus(spark):
+    rows = [(1, "a", "x"), (1, "A", "x"), (1, "b", "x"), (2, "b", "y"), (2, "b", "y"), (None, "c", "x"), (None, "c", "x"), (None, "a", "x"), (3, None, "x"), (3, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = corpus_pipeline.without_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    assert Counter((r.doc_id, (r.text or "").lower(), r.source) for r in got.collect()) == Counter([(1, "a", "x"), (2, "b", "y"), (None, "c", "x"), (3, "", "x")])
+
+
 def test_near_duplicates_lose_no_link(docs, rows, empty):
     sets = {}
     for i, t, *_ in rows:
