@@ -86,24 +86,32 @@ def test_one_row_of_each_text_stays_in_the_corpus(spark):
     assert Counter((r.doc_id, (r.text or "").lower(), r.source) for r in got.collect()) == Counter([(1, "a", "x"), (2, "b", "y"), (None, "c", "x"), (3, "", "x")])
 
 
-def test_near_duplicates_lose_no_link(docs, rows, empty):
-    sets = {}
+def linked_by_brute_force(rows):
+    """Number of shingles of each row, and the component of each document; all rows of one number are one document."""
+    sets = []
     for i, t, *_ in rows:
         w = words_of((t or "").translate(FOLD))
-        sets[i] = {tuple(w[k: k + 4]) for k in range(len(w) - 3)} if len(w) > 3 else {tuple(w)} - {()}
-    parent = {i: i for i in sets}
+        sets.append((i, {tuple(w[k: k + 4]) for k in range(len(w) - 3)} if len(w) > 3 else {tuple(w)} - {()}))
+    parent = {i: i for i, _ in sets}
 
     def find(i):
         return i if parent[i] == i else find(parent[i])
 
-    for a in sets:
-        for b in range(a):
-            both = len(sets[a] & sets[b])
-            if both and 100 * both >= 85 * len(sets[a] | sets[b]):
+    for k, (a, s) in enumerate(sets):
+        for b, t in sets[:k]:
+            both = len(s & t)
+            if both and 100 * both >= 85 * len(s | t):
                 x, y = find(a), find(b)
                 parent[max(x, y)] = min(x, y)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, 4, 85).collect()}
-    assert got == {i: (len(s), find(i)) for i, s in sets.items()}
+    return Counter((i, len(s), find(i)) for i, s in sets)
+
+
+def test_near_duplicates_lose_no_link(spark, rows, empty):
+    several = [(i % 60, t) for i, t, *_ in rows]
+    for given in (rows, rows * 2, several):
+        table = spark.createDataFrame([r[:2] for r in given], "doc_id long, text string").repartition(3)
+        got = near_duplicates.near_duplicates(table, 4, 85).collect()
+        assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == linked_by_brute_force(given)
     assert near_duplicates.near_duplicates(empty).isEmpty()
 
 

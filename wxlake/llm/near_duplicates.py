@@ -48,7 +48,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], words: int, similarity: Similar
         )
 
 
-def _met(rows: DataFrame, group: str, part: int) -> DataFrame:
+def _met(rows: DataFrame, group: str, part: int, *order: str) -> DataFrame:
     """Deal groups of over ``part`` rows into parts; every row comes once for each part it meets. ``members`` is its group's size."""
     parts = F.ceil(F.col("members") / part)
     own = F.pmod(F.xxhash64("node"), parts)
@@ -57,7 +57,7 @@ def _met(rows: DataFrame, group: str, part: int) -> DataFrame:
         .withColumn("meeting", F.struct(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
         .withColumn("meeting", F.xxhash64(group, "meeting"))
         .drop("own", "other", "members")
-        .repartition("meeting").sortWithinPartitions("meeting", "n")
+        .repartition("meeting").sortWithinPartitions("meeting", *order)
     )
 
 
@@ -110,11 +110,13 @@ def _true_ties(batches: Iterator[pa.RecordBatch], words: int, similarity: Simila
         found = [node[:0]], [node[:0]]
         for s, e in zip(starts, [*starts[1:], len(meeting)]):
             sets = list(shingle_sets(table["text"].slice(s, e - s).combine_chunks(), words))
+            by_size = np.argsort(list(map(len, sets)), kind="stable")
+            sets, own = [sets[i] for i in by_size], node[s:e][by_size]
             n, shared = np.array(list(map(len, sets))), overlaps(sets)
             tree = SignatureTree(n, np.array([signature(x) for x in sets]), similarity)
             first = tree.groups(lambda p, q: shared(p, q) >= similarity.shared(n[p], n[q]))
-            found[0].append(node[s:e])
-            found[1].append(node[s:e][first])
+            found[0].append(own)
+            found[1].append(own[first])
         a, b = map(np.concatenate, found)
         yield _ties(a[a != b], b[a != b])
 
@@ -134,30 +136,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         texts.mapInArrow(
             partial(_profiles, words=words, similarity=similarity),
             "doc_id bigint, n bigint, sum1 bigint, sum2 bigint, firsts array<bigint>, bits binary",
-        ),
+        ).withColumn("row", F.monotonically_increasing_id()),
         "profiles",
     )
+    # One row stands for each set, however often its document comes; a document with several texts may stand for several sets.
     sets = staged(
-        profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "sum1", "sum2").agg(F.min("doc_id").alias("node")), "sets"
+        profiles.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "sum1", "sum2")
+        .agg(F.min("doc_id").alias("node"), F.min_by("row", "doc_id").alias("row")),
+        "sets",
     )
-    nodes = profiles.join(sets.select(F.col("node").alias("doc_id"), "n", "sum1", "sum2"), ["doc_id", "n", "sum1", "sum2"], "left_semi")
-    firsts = nodes.select(F.col("doc_id").alias("node"), F.explode("firsts").alias("first"))
+    nodes = profiles.join(sets.select("row"), "row", "left_semi")
+    firsts = nodes.select("row", F.explode("firsts").alias("first"))
     common = firsts.groupBy("first").agg(F.count("*").alias("members")).where("members > 1").select("first")
     shared = staged(firsts.join(common, "first"), "shared")
-    # Near copies share many first elements, and meet once for all that exactly the same nodes have.
-    same = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"nodes{seed}") for seed in (1, 2)]
-    alike = shared.groupBy("first").agg(F.count("*").alias("members"), *same).groupBy("members", "nodes1", "nodes2")
+    # Near copies share many first elements, and meet once for all that exactly the same sets have.
+    same = [F.bit_xor(F.xxhash64(F.lit(seed), "row")).alias(f"rows{seed}") for seed in (1, 2)]
+    alike = shared.groupBy("first").agg(F.count("*").alias("members"), *same).groupBy("members", "rows1", "rows2")
     met = shared.join(alike.agg(F.min("first").alias("first")).select("first", "members"), "first").join(
-        nodes.select(F.col("doc_id").alias("node"), "n", "bits"), "node"
+        nodes.select("row", F.col("doc_id").alias("node"), "n", "bits"), "row"
     )
-    ties = _met(met, "first", PART).select("meeting", "node", "n", "bits").mapInArrow(
+    ties = _met(met, "first", PART, "n").select("meeting", "node", "n", "bits").mapInArrow(
         partial(_possible_ties, similarity=similarity), "a bigint, b bigint"
     )
     clusters = components(ties)
     members = clusters.join(clusters.groupBy("component").agg(F.count("*").alias("members")), "component")
-    sized = members.join(nodes.select(F.col("doc_id").alias("node"), "n"), "node")
-    gathered = texts.withColumnRenamed("doc_id", "node").join(sized, "node")
-    links = _met(gathered, "component", TEXT_PART).select("meeting", "node", "n", "text").mapInArrow(
+    gathered = texts.withColumnRenamed("doc_id", "node").join(members, "node")
+    links = _met(gathered, "component", TEXT_PART).select("meeting", "node", "text").mapInArrow(
         partial(_true_ties, words=words, similarity=similarity), "a bigint, b bigint"
     )
     copies = profiles.where("n > 0").join(sets, ["n", "sum1", "sum2"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
