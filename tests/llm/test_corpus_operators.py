@@ -232,6 +232,16 @@ def test_language_on_held_out_documents(spark, sf_dir, docs, empty):
     assert language.identified(empty, language.train(empty)).isEmpty()
 
 
+def test_long_texts_in_an_unknown_language_are_rejected(spark, sf_dir):
+    table = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    held_out = language.in_remainder(4, 2)
+    for unknown in ("de", "es", "fr"):
+        model = language.train(table.where(~held_out & (F.col("lang") != unknown)))
+        got = language.identified(table.where(held_out | (F.col("lang") == unknown)), model).select("lang", "rejected", F.length("text").alias("n")).toPandas()
+        assert got[(got.lang == unknown) & (got.n > 400)].rejected.mean() > 0.9
+        assert got[got.lang != unknown].rejected.mean() < 0.01
+
+
 def test_toxicity_from_positive_and_unlabelled_texts():
     rng = random.Random(2)
     plain = lambda: " ".join(rng.choices([f"word{k}" for k in range(300)], k=40))

@@ -4,12 +4,13 @@ A text is a vector over hashed groups of three letters, weighed by inverse
 document frequency and normalised. Each language has several centroids, found by
 clustering its labelled texts, and a text gets the language of the centroid with
 the greatest cosine. Texts far from every centroid, by the distances of labelled
-texts, are rejected.
+texts of similar length, are rejected.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from wxlake.llm.hashing import text_bytes
 
 CELLS = 4096
 UNKNOWN = "und"
+#: Groups of letters from which on a text counts as longer. Short texts lie far from every centroid, in any language.
+LENGTHS = (256, 1024)
 _LETTER = np.ones(256, bool)
 _LETTER[:128] = [chr(c).isalpha() for c in range(128)]
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -46,22 +49,27 @@ def _directions(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
 
 
+def _length_class(counts: np.ndarray) -> np.ndarray:
+    return np.searchsorted(LENGTHS, counts.sum(axis=1), side="right")
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    #: The least cosine to the nearest centroid that is not rejected.
-    least: float
+    #: The least cosine to the nearest centroid that is not rejected, for each class of length.
+    least: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score and whether the text is rejected."""
-        near = _directions(_cell_counts(texts), self.idf) @ self.centroids.T if len(self.languages) else np.zeros((len(texts), 1))
+        counts = _cell_counts(texts)
+        near = _directions(counts, self.idf) @ self.centroids.T if len(self.languages) else np.zeros((len(texts), 1))
         best = near.argmax(axis=1)
         score = np.clip(near.max(axis=1), 0, 1).astype(float)
         there = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool) & bool(self.languages)
         lang = [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, there)]
-        return lang, np.where(there, score, 0.0), ~there | (score < self.least)
+        return lang, np.where(there, score, 0.0), ~there | (score < self.least[_length_class(counts)])
 
 
 def _clusters(vectors: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
@@ -78,13 +86,31 @@ def _clusters(vectors: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
     return centres
 
 
+def _centroids(vectors: np.ndarray, labels: np.ndarray, k: int) -> dict[str, np.ndarray]:
+    return {lang: _clusters(vectors[labels == lang], k) for lang in sorted(set(labels))}
+
+
+def _least_cosines(vectors: np.ndarray, labels: np.ndarray, lengths: np.ndarray, half: np.ndarray, k: int, rejected: float) -> np.ndarray:
+    """For each class of length, two thirds of the cosine that all but a share of ``rejected`` reach.
+
+    Each text is compared with centroids of the other ``half`` of the texts, as its
+    own would lie too near. A class without texts has no limit.
+    """
+    cosine = np.zeros(len(vectors))
+    for own in (half, ~half):
+        if own.any() and not own.all():
+            cosine[own] = (vectors[own] @ np.concatenate(list(_centroids(vectors[~own], labels[~own], k).values())).T).max(axis=1)
+    classes = [cosine[lengths == c] for c in range(len(LENGTHS) + 1)]
+    return np.array([np.quantile(c, rejected) / 1.5 if len(c) else 0.0 for c in classes])
+
+
 def train(labelled: DataFrame, per_language: int = 400, centroids: int = 4, rejected: float = 0.002) -> LanguageModel:
     """Fit on at most ``per_language`` texts of each value of ``lang``.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``. The texts are chosen by a
     hash of their number, so the choice does not depend on partitions. ``rejected``
-    is the share of these texts that lies outside the accepted distance, and the
-    limit is widened by half. Null texts and labels are left out; without any
+    is the share of these texts, among those of similar length, that is less like
+    any centroid than the limit, which is then eased by a third. Null texts and labels are left out; without any
     labelled text every prediction is unknown.
     """
     from pyspark.sql import Window
@@ -94,16 +120,15 @@ def train(labelled: DataFrame, per_language: int = 400, centroids: int = 4, reje
     chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     rows = known.join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"]).select("lang", "text").toArrow()
     if not rows.num_rows:
-        return LanguageModel(np.ones(CELLS, np.float32), np.zeros((0, CELLS), np.float32), [], 0.0)
+        return LanguageModel(np.ones(CELLS, np.float32), np.zeros((0, CELLS), np.float32), [], np.zeros(len(LENGTHS) + 1))
     counts = _cell_counts(rows["text"].combine_chunks())
     labels = np.array(rows["lang"].to_pylist())
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
     vectors = _directions(counts, idf)
-    parts = {lang: _clusters(vectors[labels == lang], centroids) for lang in sorted(set(labels))}
-    all_centres = np.concatenate(list(parts.values()))
-    distance = 1 - (vectors @ all_centres.T).max(axis=1)
-    least = 1 - 1.5 * np.quantile(distance, 1 - rejected)
-    return LanguageModel(idf, all_centres, [lang for lang, c in parts.items() for _ in c], float(least))
+    parts = _centroids(vectors, labels, centroids)
+    half = np.array([crc32(t.encode()) % 2 == 0 for t in rows["text"].to_pylist()])
+    least = _least_cosines(vectors, labels, _length_class(counts), half, centroids, rejected)
+    return LanguageModel(idf, np.concatenate(list(parts.values())), [lang for lang, c in parts.items() for _ in c], least)
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
