@@ -262,3 +262,22 @@ def test_pseudonyms_keep_format_and_turn_back(spark):
     assert re.search(r"ip ([\d.]+),", got[1].text)[1] == got[2].text.split()[1] != "10.0.0.1"
     assert {r.doc_id: r.text for r in pseudonyms.without_personal_data(new, "k", back=True).collect()} == {1: text, 2: "again 10.0.0.1", 3: None}
     assert sorted(pseudonyms.permuted(v, 1000, b"k") for v in range(1000)) == list(range(1000))
+
+
+def test_cards_next_to_other_numbers():
+    # Invented numbers with valid check digits.
+    cards = ["4111 1111 1111 1111", "5555-5555-5555-4444", "3782 822463 10005", "4111111111111111"]
+    alone = {c: pseudonyms.pseudonymised(c, b"k")[0] for c in cards}
+    for card in cards:
+        for text in ("{} 123", "{} 12/27", "123 {}", "7 {} 99", "12 34 {}", "{} 2027-01-10", "{} 10.0.0.1"):
+            new, found = pseudonyms.pseudonymised(text.format(card), b"k")
+            assert card not in new and "card" in found
+            assert pseudonyms.pseudonymised(new, b"k", back=True) == (text.format(card), found)
+            if len(re.sub(r"\D", "", card)) == 16:
+                assert alone[card] in new
+    assert pseudonyms.pseudonymised(" ".join(cards), b"k")[1] == ["card"] * 4
+    rng = random.Random(4)
+    for _ in range(2000):
+        text = " ".join(str(rng.randrange(10 ** rng.choice([1, 3, 4, 4, 4, 6, 16]))) for _ in range(12))
+        new, found = pseudonyms.pseudonymised(text, b"k")
+        assert pseudonyms.pseudonymised(new, b"k", back=True) == (text, found)

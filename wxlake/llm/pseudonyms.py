@@ -12,6 +12,7 @@ import datetime
 import hashlib
 import ipaddress
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -69,15 +70,73 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
-def _card(text: str, key: bytes, back: bool) -> str | None:
+def _is_card(text: str) -> bool:
     digits = re.sub(r"\D", "", text)
-    if _check_digit(digits[:-1]) != digits[-1]:
+    return _check_digit(digits[:-1]) == digits[-1]
+
+
+def _card(text: str, key: bytes, back: bool) -> str | None:
+    if not _is_card(text):
         return None
+    digits = re.sub(r"\D", "", text)
     new = _characters(digits[:-1], key, back)
     new = iter(new + _check_digit(new))
     return re.sub(r"\d", lambda _: next(new), text)
 
 
+_CARD = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)")
+#: Characters of the longest card number, with a space after each digit.
+CARD_WIDTH = 37
+
+
+def _card_places(text: str) -> list[tuple[int, int]]:
+    """Where card numbers may stand in a row of digit groups, the likeliest first.
+
+    A number next to a card may look like part of it, so places overlap. Those with
+    at least four digits in each group but the last come before others, then those
+    of 16 digits, then the longest.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", text)]
+    places = {m.span(): (True, False, -sum(map(str.isdigit, m[0]))) for m in _CARD.finditer(text)}
+    for i, (start, _) in enumerate(groups):
+        digits = 0
+        for a, b in groups[i: i + 5]:
+            digits += b - a
+            if 13 <= digits <= 19:
+                places[start, b] = (False, digits != 16, -digits)
+            if b - a < 4 or digits > 19:
+                break
+    return sorted(places, key=lambda p: (places[p], p))
+
+
+def _cards(text: str, key: bytes, back: bool) -> tuple[str, int]:
+    """A row of digit groups with its card numbers replaced, and how many they are.
+
+    A place counts if no earlier one that overlaps it holds a valid number. The
+    pseudonym must leave that so, and is permuted again until it does; then the same
+    places are found on the way back.
+    """
+    places, now, starts = _card_places(text), list(text), defaultdict(list)
+    for rank, (a, b) in enumerate(places):
+        starts[a].append((rank, b))
+
+    def valid(place: tuple[int, int]) -> bool:
+        return _is_card("".join(now[slice(*place)]))
+
+    replaced = 0
+    for rank, (a, b) in reversed([*enumerate(places)]) if back else enumerate(places):
+        if not valid((a, b)):
+            continue
+        before = [(s, e) for s in range(a - CARD_WIDTH, b) for r, e in starts.get(s, ()) if r < rank and e > a]
+        if any(map(valid, before)):
+            continue
+        now[a:b] = _card("".join(now[a:b]), key, back)
+        while any(map(valid, before)):
+            now[a:b] = _card("".join(now[a:b]), key, back)
+        replaced += 1
+    return "".join(now), replaced
+
+
 def _address(text: str, key: bytes, back: bool) -> str | None:
     try:
         return str(ipaddress.IPv4Address(permuted(int(ipaddress.IPv4Address(text)), 1 << 32, key, back)))
@@ -124,8 +183,10 @@ KINDS = {
     "date": Kind(r"\b(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})\b", _date),
     "ip": Kind(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)", _address),
     "social_security": Kind(r"\b(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}\b", _characters),
-    "card": Kind(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", _card),
 }
+# A card is looked for in the whole row of digit groups around it, up to the next value of another kind.
+_OTHER = "|".join(KINDS[name].pattern for name in ("date", "ip", "social_security"))
+KINDS["card"] = Kind(rf"(?<!\d)\d(?:\d|[ -](?!{_OTHER})\d){{12,}}(?!\d)", _card)
 _ANY = re.compile("|".join(f"(?P<{name}>{k.pattern})" for name, k in KINDS.items() if name != "email"))
 _EMAIL = re.compile(KINDS["email"].pattern)
 
@@ -136,7 +197,12 @@ def pseudonymised(text: str, key: bytes, back: bool = False) -> tuple[str, list[
 
     def replace(m: re.Match) -> str:
         name = m.lastgroup or "email"
-        new = KINDS[name].replace(m[0], hashlib.blake2b(name.encode(), key=key).digest(), back)
+        secret = hashlib.blake2b(name.encode(), key=key).digest()
+        if name == "card":
+            new, times = _cards(m[0], secret, back)
+            found.extend([name] * times)
+            return new
+        new = KINDS[name].replace(m[0], secret, back)
         if new is None:
             return m[0]
         found.append(name)
