@@ -178,11 +178,15 @@ def token_ids(name, text, end):
 
 def test_packing_places_each_id_once(docs, rows, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = packing.packed(docs, path, size=256).toPandas()
+    packed = packing.packed(docs, path, size=256).cache()
+    pieces = packed.toPandas()
+    sums = {(r.sequence_id, r.offset): r.ids_crc32 for r in packing.with_checksums(packed).collect()}
     for i, t, *_ in rows:
         ids, at = token_ids("byte_bpe_50k.json", t, 1), 0
         for p in pieces[pieces.doc_id == i].sort_values("start").itertuples():
-            assert (p.start, p.doc_tokens, p.ids_crc32) == (at, len(ids), crc32(ids[at: at + p.length].tobytes()))
+            own = ids[at: at + p.length]
+            assert (p.start, p.doc_tokens, list(p.ids)) == (at, len(ids), own.tolist())
+            assert sums[p.sequence_id, p.offset] == crc32(own.tobytes())
             at += p.length
         assert at == len(ids)
     for _, window in pieces.sort_values("offset").groupby("sequence_id"):

@@ -16,14 +16,16 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, types as T
 
 from wxlake.llm.common import documents, extended
 from wxlake.llm.tokens import slices, tokenizer
 
 WINDOW = 2048
 END = 1
-PIECES = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+#: Ids that are handed over together.
+BATCH_IDS = 1 << 20
+PIECES = "start bigint, length bigint, ids array<int>, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 class SumOfSquares:
@@ -97,9 +99,9 @@ def packed(docs: DataFrame, tokenizer_path: str, size: int = WINDOW, end: int =
 
     A row's ids are those of its text and then ``end``; a null or empty text is
     ``end`` alone. Each id lies in one piece. ``sequence_id`` names the window and
-    ``offset`` the piece's place in it; ids themselves are given as a checksum. Each
-    task packs its own rows, so memory holds the ids' checksums and places of open
-    windows only. Repeated rows are packed each; other columns are left out.
+    ``offset`` the piece's place in it, so a window is its pieces' ``ids`` in order of
+    ``offset``. Each task packs its own rows and holds only documents that have a
+    piece in an open window. Repeated rows are packed each; other columns are left out.
     """
 
     def pack(batches):
@@ -117,19 +119,20 @@ def packed(docs: DataFrame, tokenizer_path: str, size: int = WINDOW, end: int =
                         yield at, int(b - a)
                         at += 1
 
-        out, left = [], {}
+        out, left, ids_held = [], {}, 0
         for k, window in enumerate(_windows(sizes(), size)):
             offset = 0
             for at, start, length in window:
                 doc, ids = held[at]
-                out.append((doc, start, length, crc32(ids[start: start + length].astype("<u4")), len(ids), first + k, offset))
+                out.append((doc, start, length, ids[start: start + length].astype(np.int32), len(ids), first + k, offset))
                 offset += length
+                ids_held += length
                 left[at] = left.get(at, len(ids)) - length
                 if not left[at]:
                     del held[at], left[at]
-            if len(out) >= 10_000:
+            if ids_held >= BATCH_IDS:
                 yield _batch(out, schema)
-                out = []
+                out, ids_held = [], 0
         yield _batch(out, schema)
 
     given = docs.select("doc_id", "text")
@@ -145,6 +148,22 @@ def _batch(rows: list[tuple], schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(kinds)], schema=kinds)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``ids_crc32``, over ids of four bytes each, in place of ``ids``."""
+    at = pieces.columns.index("ids")
+    schema = T.StructType([T.StructField("ids_crc32", T.LongType()) if f.name == "ids" else f for f in pieces.schema])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["ids"]
+            values, ends = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
+            columns = [*batch.columns]
+            columns[at] = pa.array([crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return pieces.mapInArrow(summed, schema)
+
+
 def packed_documents(spark, data_dir: str) -> DataFrame:
-    """All documents in windows of 2048 tokens of the byte-level vocabulary."""
-    return packed(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """All documents in windows of 2048 tokens of the byte-level vocabulary, with checksums of the ids."""
+    return with_checksums(packed(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
