@@ -7,8 +7,8 @@ Equal windows have equal minimisers, so each bucket sorts its windows and finds
 exactly those that occur again. A minimiser that no other string shares has no equal
 windows, and its string stays at home.
 
-Texts that share a very common passage would crowd one bucket. Beyond ``CROWD`` strings, a
-bucket's windows are counted one by one, by digests that are counted before they are shuffled.
+Texts that share a very common passage would crowd one bucket. In a bucket of over ``CROWD``
+strings, equal ones are counted first, and then the windows of different ones by their digests.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from wxlake.llm.hashing import mixed_bits, word_hashes
 
 #: Words in a minimiser. Fewer make longer strings; more are shared by chance less often.
 SEED = 8
-#: The most strings that a bucket compares at once.
-CROWD = 10_000
+#: The most strings that a bucket compares at once; they take about 200 MB of a task.
+CROWD = 50_000
 #: Words that a task compares at a time, in whole buckets.
 TOGETHER = 1 << 20
 _FACTORS = np.random.default_rng(35).integers(1, 1 << 64, 256, dtype=np.uint64) | np.uint64(1)
@@ -74,8 +74,8 @@ def _super_kmers(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
             done += len(ends) - 1
 
 
-def _packed(batches: Iterator[pa.RecordBatch], size: int, digest: bool) -> Iterator[pa.RecordBatch]:
-    """The words of each listed super-k-mer as one string, or a digest of each of its windows."""
+def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The words of each listed super-k-mer as one string."""
     for batch in batches:
         for k in range(0, batch.num_rows, 200):
             part = batch.slice(k, 200)
@@ -83,14 +83,10 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int, digest: bool) -> Itera
             for i, (text, strings) in enumerate(zip(part["text"].cast(pa.binary()).to_pylist(), part["strings"].to_pylist())):
                 words = text.split()
                 for s in strings:
-                    begin, windows = s["first"], s["windows"]
-                    spans = [(begin + w, 1) for w in range(windows)] if digest else [(begin, windows)]
-                    for a, n in spans:
-                        joined = b" ".join(words[a: a + n + size - 1])
-                        row.append(i)
-                        first.append(a)
-                        minimiser.append(s["minimiser"])
-                        packed.append(blake2b(joined, digest_size=16).digest() if digest else joined)
+                    row.append(i)
+                    first.append(s["first"])
+                    minimiser.append(s["minimiser"])
+                    packed.append(b" ".join(words[s["first"]: s["first"] + s["windows"] + size - 1]))
             at = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [part["place"].take(at), part["doc_id"].take(at), pa.array(first, pa.int32()), pa.array(minimiser, pa.int64()), pa.array(packed, pa.binary())],
@@ -98,6 +94,23 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int, digest: bool) -> Itera
             )
 
 
+def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A digest of every window of the packed strings, as often as its string occurs."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, 2000):
+            part = batch.slice(k, 2000)
+            row, at, digests = [], [], []
+            for i, packed in enumerate(part["packed"].to_pylist()):
+                words = packed.split()
+                for a in range(len(words) - size + 1):
+                    row.append(i)
+                    at.append(a)
+                    digests.append(blake2b(b" ".join(words[a: a + size]), digest_size=16).digest())
+            rows = pa.array(row, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [part["name"].take(rows), part["copies"].take(rows), pa.array(at, pa.int32()), pa.array(digests, pa.binary())], ["name", "copies", "at", "digest"])
+
+
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Tables of complete buckets, each of about ``TOGETHER`` words; batches are sorted by minimiser."""
     held, words = [], 0
@@ -196,35 +209,44 @@ def without_repeated_passages(docs: DataFrame, size: int = 50, crowd: int = CROW
     # Rows that agree in both number and text have the same passages, so they share a place.
     others = [c for c in given.columns if c not in ("doc_id", "text")]
     rest = [F.struct(*others).alias("rest")] if others else []
-    placed = given.select("doc_id", "text", *rest, F.xxhash64("doc_id", "text").alias("place"))
+    placed = given.select(F.xxhash64("doc_id", "text").alias("place"), "doc_id", "text", *rest)
     key = placed.schema["doc_id"].dataType.simpleString()
     strings = staged(
         placed.where("text IS NOT NULL").select(*_KEY, "text").mapInArrow(
             partial(_super_kmers, size=size), f"place bigint, doc_id {key}, first int, windows int, minimiser bigint"),
         "super-k-mers",
     )
-    met = strings.groupBy("minimiser").agg(F.count("*").alias("members")).where("members > 1")
+    met = staged(strings.groupBy("minimiser").agg(F.count("*").alias("members")).where("members > 1"), "shared-minimisers")
     shared = strings.join(met, "minimiser")
 
-    def packed(which: str, digest: bool) -> DataFrame:
+    def packed(which: str) -> DataFrame:
         listed = shared.where(which).groupBy(*_KEY).agg(F.collect_set(F.struct("first", "windows", "minimiser")).alias("strings"))
-        return _at_place(placed.where("text IS NOT NULL").select(*_KEY, "text"), listed, "inner").mapInArrow(
-            partial(_packed, size=size, digest=digest), f"place bigint, doc_id {key}, first int, minimiser bigint, packed binary")
+        # The same rows as in the last join, so that Spark shuffles the texts once.
+        return _at_place(placed, listed, "inner").mapInArrow(
+            partial(_packed, size=size), f"place bigint, doc_id {key}, first int, minimiser bigint, packed binary")
 
-    stretch = f"place bigint, doc_id {key}, a int, b int"
-    sorted_ = packed(f"members <= {crowd}", False).repartition("minimiser").sortWithinPartitions("minimiser")
-    found = sorted_.mapInArrow(partial(_found_again, size=size), stretch)
+    met_again = packed(f"members <= {crowd}").repartition("minimiser").sortWithinPartitions("minimiser")
+    found = met_again.mapInArrow(partial(_found_again, size=size), f"place bigint, doc_id {key}, a int, b int").select(
+        *_KEY, F.array(F.struct("a", "b")).alias("stretches"))
     if not met.where(f"members > {crowd}").isEmpty():
-        single = packed(f"members > {crowd}", True).withColumnRenamed("packed", "digest")
-        again = single.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
-        found = found.unionByName(single.join(again, "digest", "left_semi").select(*_KEY, F.col("first").alias("a"), (F.col("first") + size).alias("b")))
-    stretches = found.groupBy(*_KEY).agg(F.collect_list(F.struct("a", "b")).alias("stretches"))
+        found = found.unionByName(_found_in_crowds(staged(packed(f"members > {crowd}").withColumn("name", F.md5("packed")), "crowds"), size))
+    stretches = found.groupBy(*_KEY).agg(F.flatten(F.collect_list("stretches")).alias("stretches"))
     whole = placed.drop("place")
     return _at_place(placed, stretches, "left").mapInArrow(
         partial(_cut, names=whole.columns), extended(whole.schema, "n_words bigint, n_removed bigint")
     ).select(*(F.col(f"rest.`{c}`" if c in others else c) for c in given.columns), "n_words", "n_removed")
 
 
+def _found_in_crowds(strings: DataFrame, size: int) -> DataFrame:
+    """As ``_found_again``, for packed strings with a ``name``. Equal strings are judged once, and their windows one by one."""
+    kinds = strings.groupBy("name", "packed").agg(F.count("*").alias("copies"))
+    windows = kinds.mapInArrow(partial(_windows, size=size), "name string, copies bigint, at int, digest binary")
+    again = windows.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1")
+    spots = windows.join(again, "digest", "left_semi").groupBy("name").agg(F.collect_list("at").alias("spots"))
+    stretch = lambda at: F.struct((F.col("first") + at).alias("a"), (F.col("first") + at + size).alias("b"))
+    return strings.select(*_KEY, "first", "name").join(spots, "name").select(*_KEY, F.transform("spots", stretch).alias("stretches"))
+
+
 def _at_place(rows: DataFrame, more: DataFrame, how: str) -> DataFrame:
     """``rows`` with the last column of ``more`` for the same place; a missing number equals itself."""
     other = more.toDF("other_place", "other_id", more.columns[-1])
