@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from wxlake.llm.common import documents, extended
 from wxlake.llm.hashing import text_bytes
+from wxlake.llm.tokens import slices
 
 CELLS = 4096
 UNKNOWN = "und"
@@ -140,7 +141,7 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     given = docs.drop("lang_pred", "score", "rejected")
 
     def predicted(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             lang, score, rejected = model.predict(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)],
