@@ -2,8 +2,9 @@
 
 1. Every text becomes a set of word shingles. Documents with equal sets are one
    node from here on.
-2. Linked sets share one of their first elements in hash order, so nodes meet by
-   those. Where several do, a signature tree over them drops all that cannot be
+2. In any order that all sets follow, linked sets share one of their first elements.
+   Nodes meet by those, from rare shingles to common ones, so that a passage which many
+   texts quote brings few of them together. Where several do, a signature tree over them drops all that cannot be
    similar enough. What is left ties nodes into clusters.
 3. The texts of each cluster come together once. A second tree finds the pairs
    that may be linked, and the sets themselves decide.
@@ -30,16 +31,47 @@ from wxlake.llm.signature_tree import WORDS, SignatureTree, Similarity, overlaps
 PART, TEXT_PART = 8192, 4096
 #: Groups up to this size are compared pair by pair, many groups at a time.
 SMALL = 12
+#: Shingles are counted in so many cells, as a power of two, and the counts added up in so many parts.
+CELL_BITS, PARTS = 18, 64
 
 
-def _profiles(batches: Iterator[pa.RecordBatch], words: int, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _cells(s: np.ndarray) -> np.ndarray:
+    return (s >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _cell_counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """How many sets of a task have a shingle in each cell, in ``PARTS`` lists."""
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    for batch in batches:
+        for s in shingle_sets(batch["text"], words):
+            np.add.at(counts, _cells(s), 1)
+    yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(counts.reshape(PARTS, -1).tolist(), pa.list_(pa.int64()))], ["part", "counts"])
+
+
+def _commonness(texts: DataFrame, words: int) -> np.ndarray:
+    """For each cell of shingles, how many times the usual number of sets have one there, as a power of two.
+
+    The table has a fixed size. It only sets the order of shingles, which may be any, so cells need no care for chance.
+    """
+    def added(part: pa.Table) -> pa.Table:
+        total = np.sum([np.asarray(c) for c in part["counts"].to_pylist()], axis=0)
+        return pa.table({"part": part["part"][:1], "counts": pa.array([total.tolist()], pa.list_(pa.int64()))})
+
+    schema = "part int, counts array<bigint>"
+    found = texts.mapInArrow(partial(_cell_counts, words=words), schema).groupBy("part").applyInArrow(added, schema).toArrow().sort_by("part")
+    counts = found["counts"].combine_chunks().flatten().to_numpy() if found.num_rows else np.zeros(1 << CELL_BITS)
+    return np.maximum(np.log2(np.maximum(counts, 1) / max(1.0, counts.mean())), 0).astype(np.int8)
+
+
+def _profiles(batches: Iterator[pa.RecordBatch], words: int, similarity: Similarity, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n, sums, firsts, bits = [], [], [], []
         for s in shingle_sets(batch["text"], words):
             n.append(len(s))
             k = np.arange(1, len(s) + 1, dtype=np.uint64)
             sums.append((int((s * (s >> np.uint64(7))).sum().view(np.int64)), int((s ^ k * np.uint64(0x9E3779B97F4A7C15)).sum().view(np.int64))))
-            firsts.append(s[: similarity.prefix(len(s))].view(np.int64) if len(s) else s.view(np.int64))
+            rare_first = s[np.argsort(common[_cells(s)], kind="stable")]
+            firsts.append(rare_first[: similarity.prefix(len(s))].view(np.int64) if len(s) else s.view(np.int64))
             bits.append(signature(s).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(n, pa.int64()), pa.array([a for a, _ in sums], pa.int64()), pa.array([b for _, b in sums], pa.int64()),
@@ -134,7 +166,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     similarity, texts = Similarity(percent), docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     profiles = staged(
         texts.mapInArrow(
-            partial(_profiles, words=words, similarity=similarity),
+            partial(_profiles, words=words, similarity=similarity, common=_commonness(texts, words)),
             "doc_id bigint, n bigint, sum1 bigint, sum2 bigint, firsts array<bigint>, bits binary",
         ).withColumn("row", F.monotonically_increasing_id()),
         "profiles",

@@ -229,7 +229,7 @@ def without_repeated_passages(docs: DataFrame, size: int = 50, crowd: int = CROW
     found = met_again.mapInArrow(partial(_found_again, size=size), f"place bigint, doc_id {key}, a int, b int").select(
         *_KEY, F.array(F.struct("a", "b")).alias("stretches"))
     if not met.where(f"members > {crowd}").isEmpty():
-        found = found.unionByName(_found_in_crowds(staged(packed(f"members > {crowd}").withColumn("name", F.md5("packed")), "crowds"), size))
+        found = found.unionByName(_found_in_crowds(packed(f"members > {crowd}").withColumn("name", F.md5("packed")), size))
     stretches = found.groupBy(*_KEY).agg(F.flatten(F.collect_list("stretches")).alias("stretches"))
     whole = placed.drop("place")
     return _at_place(placed, stretches, "left").mapInArrow(
