@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxlake.operators import analytics, messages, reference, stats, storage
+from wxlake.operators import analytics, messages, neighbours, reference, stats, storage
 from wxlake.sources.tables import read_table
 
 
@@ -162,6 +162,17 @@ def station_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     return reference.station_reference(_weather(spark, data_dir))
 
 
+def station_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's five nearest others with their distances."""
+    return neighbours.station_neighbours(_weather(spark, data_dir))
+
+
+def station_day_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station-day's highest temperature as its nearest neighbours of that day suggest it."""
+    days = messages.curated_station_days(_messages(spark, data_dir))
+    return neighbours.station_day_estimates(days, _weather(spark, data_dir))
+
+
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of calendar days observed per station and year."""
     return analytics.station_completeness(_weather(spark, data_dir))
