@@ -10,6 +10,8 @@ from wxlake import spec
 _NON_FINITE = r'"(%s)":"(NaN|Infinity|-Infinity)"' % "|".join(spec.MESSAGE_NUMBER_FIELDS)
 
 
+#: Texts that a JSON reader takes for numbers.
+_NUMBER_WORDS = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
 _STRICT = {"allowSingleQuotes": "false"}
 
 
@@ -39,8 +41,8 @@ def decode_message(value: Column, strict_text_types: bool = True) -> Column:
 
     A value that is null or not one JSON object gives a struct of nulls.
     Missing keys and nulls give null; a number sent as text is null for that
-    field only; extra keys are ignored. With ``strict_text_types`` a number
-    or truth value sent for a text field is null as well.
+    field only; extra keys are ignored. With ``strict_text_types`` a number,
+    truth value, object or list sent for a text field is null as well.
     """
     text = value.cast("string")
     kinds = {"number": "DOUBLE", "truth": "BOOLEAN"} if strict_text_types else {}
@@ -54,9 +56,12 @@ def decode_message(value: Column, strict_text_types: bool = True) -> Column:
         for k in spec.MESSAGE_FIELDS:
             ok = m["ok"]
             if strict_text_types and k in spec.MESSAGE_TEXT_FIELDS:
-                number = m["number"][k]
-                ok &= number.isNull() | F.isnan(number) | (F.abs(number) == float("inf"))
+                value = m["parsed"][k]
+                ok &= m["number"][k].isNull() | value.isin(*_NUMBER_WORDS)
                 ok &= m["truth"][k].isNull()
+                # Only text that looks like an object or list is read once more, to tell whether it is one.
+                nested = [F.from_json(text, f"{k} {kind}")[k].isNotNull() for kind in ("MAP<STRING,STRING>", "ARRAY<STRING>")]
+                ok &= F.when(value.rlike(r"^[\[{]"), ~(nested[0] | nested[1])).otherwise(True)
             out.append(F.when(ok, m["parsed"][k]).alias(k))
         return F.struct(*out)
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from wxlake import spec
 from wxlake.functions.json import encode_record
-from wxlake.operators import corrections, parse, reference, validate
+from wxlake.operators import corrections, parse, reference, summaries, validate
 from wxlake.operators import messages as msg
 from wxlake.operators import table as tbl
 from wxlake.operators.conform import conform
-from wxlake.operators.maintenance import in_partitions, rewrite_partitions
+from wxlake.operators.maintenance import in_partitions, open_batches, rewrite_partitions
 from wxlake.plans.ingest import files_to_load, records_from_raw, requested_files, resume_points
 from wxlake.sources.fs import Files
 from wxlake.sources.tables import read_table, staged, work_dir
@@ -122,14 +122,79 @@ def backfill_to_table(spark: SparkSession, data_dir: str, lake: Lake | None = No
     """Load the landed files straight into a partitioned table (created
     if absent, partitions registered) with rejects and per-file status."""
     lake = (lake or Lake(spark, "backfill-table")).create()
-    raw = read_table(spark, data_dir, "raw_lines")
-    headers, lines = validate.validated(raw, files_to_load(spark, data_dir))
+    load_once(lake, "backfill", delivered_rows(lake, data_dir))
+    return lake.rows()
+
+
+def delivered_rows(lake: Lake, data_dir: str, keep: tuple = ()) -> DataFrame:
+    """Table rows of all accepted lines of the station files; rejects and the files' status are reported."""
+    raw = read_table(lake.spark, data_dir, "raw_lines")
+    headers, lines = validate.validated(raw, files_to_load(lake.spark, data_dir))
     write_validation_reports(headers, lines, raw, lake.reports)
-    rows = conform(parse.parse_records(validate.accepted_lines(lines)))
-    lake.committer(f"backfill-{uuid.uuid4().hex[:8]}").commit(rows, 0)
+    return conform(parse.parse_records(validate.accepted_lines(lines)), keep=keep)
+
+
+def next_load(lake: Lake, kind: str) -> int:
+    """The number of the next load of a kind. One that was cut short keeps its number, so the next run finishes it."""
+    return len(Files(lake.spark).glob(f"{lake.location}/_commits/{kind}-*"))
+
+
+def load_once(lake: Lake, kind: str, rows: DataFrame) -> None:
+    """Append ``rows`` as one load. After a load of this kind that was cut short, finish that one instead, with the rows it had."""
+    lake.committer(kind).commit(rows, next_load(lake, kind))
+
+
+def load_receipt(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load the station files and return how many rows each file put into each partition.
+
+    The rows are written down with their file names, and both the table and the receipt come from there. The receipt
+    is kept below the lake's reports with the number of its load."""
+    lake = (lake or Lake(spark, "receipt")).create()
+    rows = staged(delivered_rows(lake, data_dir, keep=("file_name",)), "load")
+    receipt = staged(rows.groupBy("file_name", *spec.PARTITION_KEYS).agg(F.count("*").alias("rows_written")), "receipt")
+    _write_report(receipt.withColumn("load", F.lit(next_load(lake, "backfill"))), f"{lake.reports}/receipts")
+    load_once(lake, "backfill", rows)
+    return receipt
+
+
+def finish_file_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Finish a load that stopped half-way without usable progress: append the delivered rows that the table lacks.
+
+    A row counts as often as it was delivered. By default the table is a new one with the stored observations."""
+    lake = lake or stored_observations(spark, data_dir, "finish-load")
+    # A run of this job that was cut short has its rows in place; until they are published, the table can't tell what it lacks.
+    if open_batches(spark, Files(spark).qualify(lake.location)):
+        load_once(lake, "finish", lake.rows().limit(0))
+    fresh = staged(delivered_rows(lake, data_dir), "delivered")
+    if keys := tbl.partition_keys(fresh):
+        load_once(lake, "finish", corrections.lacking(lake.rows().where(in_partitions(keys)), fresh))
     return lake.rows()
 
 
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which station files bring new or changed station-days, whatever their size and the order of lines."""
+    raw = read_table(spark, data_dir, "raw_lines")
+    fresh = staged(conform(records_from_raw(raw), keep=("file_name",)), "delivered")
+    return corrections.changed_days_per_file(read_table(spark, data_dir, "weather_data"), fresh, raw.select("file_name").distinct())
+
+
+def rollup_statistics(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Station counts and temperature quantiles on three levels, from summaries of partitions that are kept in the lake."""
+    lake = lake or stored_observations(spark, data_dir, "rollup")
+    return summaries.rollup(summaries.refreshed(spark, lake.table, lake.location, f"{lake.root}/sketches", summaries.sketches))
+
+
+def refresh_country_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Append the waiting messages and bring the monthly country report up to date, reading only changed partitions.
+
+    ``updated`` marks partitions that got rows now. Changes by other jobs are taken in first, without that mark."""
+    lake = lake or stored_observations(spark, data_dir, "country-report")
+    report = lambda: summaries.refreshed(spark, lake.table, lake.location, f"{lake.root}/country_report", summaries.country_report)
+    report()
+    replay_undone(lake, read_table(spark, data_dir, "weather_messages"), read_table(spark, data_dir, "stream_batches"))
+    return report().withColumnRenamed("changed", "updated").drop("mark")
+
+
 def stream_topic(lake: Lake) -> DataFrame:
     """Stream the lake's topic into its table, from where the last run stopped."""
     lake.create()
