@@ -166,6 +166,14 @@ def test_quality_counts(docs, rows, empty):
             len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", t or "")), len(lines) - len(set(lines)), len(again))
         assert r.base_failed == (len(w) < 10 or 100 * len(again) > 20 * len(w))
     assert quality.judged(empty).isEmpty()
+    kept = {i for i, r in got.items() if r.kept}
+    assert kept and {r.doc_id for r in quality.judged(docs).where("kept").select("doc.doc_id").collect()} == kept
+
+
+def test_stop_words_count_only_where_they_are_known(spark):
+    texts = [" ".join(f"{a}{b}" for a in "абвгде" for b in "жзиклм"), " ".join(f"{a}{b}" for a in "qwrtzp" for b in "sdfghj")]
+    got = quality.judged(spark.createDataFrame([(0, texts[0]), (1, texts[1])], "doc_id long, text string")).collect()
+    assert {r["doc"].doc_id: list(r.broken) for r in got} == {0: [], 1: ["stop_words"]}
 
 
 def token_ids(name, text, end):

@@ -7,6 +7,7 @@ and without Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,68 +27,72 @@ WINDOW = 5
 
 @dataclass(frozen=True)
 class Rule:
-    """``count`` over ``per`` lies between ``least`` and ``most``; texts under ``from_words`` words are not judged by it."""
+    """``count`` over ``per`` lies between ``least`` and ``most``; texts with ``per`` under ``from_`` are not judged by it."""
 
     count: str
     per: str
     least: float | None = None
     most: float | None = None
-    from_words: int = 0
+    from_: int = 0
 
-    def broken(self) -> Column:
-        ratio = F.col(self.count) / F.greatest(F.col(self.per), F.lit(1))
+    def broken(self, counts: Column) -> Column:
+        ratio = counts[self.count] / F.greatest(counts[self.per], F.lit(1))
         bounds = [ratio < self.least] * (self.least is not None) + [ratio > self.most] * (self.most is not None)
-        return reduce(Column.__or__, bounds) & (F.col("n_words") >= self.from_words)
+        return reduce(Column.__or__, bounds) & (counts[self.per] >= self.from_)
 
 
 RULES = {
     "word_length": Rule("word_chars", "n_words", least=2, most=14),
     "symbols": Rule("n_symbols", "n_words", most=0.1),
-    "stop_words": Rule("n_stop_words", "n_words", least=0.02, from_words=30),
+    "stop_words": Rule("n_stop_words", "n_latin_words", least=0.02, from_=30),
     "repeated_lines": Rule("n_dup_lines", "n_lines", most=0.3),
     "repeated_words": Rule("n_repeat_words", "n_words", most=0.2),
 }
 
 
-def _found_again(words: str) -> Column:
-    """Words inside windows of five words that occur twice or more in the text, each word once.
+def _named(column: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of ``column``, which is computed once however often ``then`` uses it, and also if the result is filtered by."""
+    return F.transform(F.array(column), then)[0]
+
+
+def _windows(words: Column) -> Column:
+    """Hash and place of all windows of five words, sorted, so that equal ones are neighbours; null if there is one at most."""
+    places = F.sequence(F.lit(0), F.size(words) - WINDOW)
+    windows = F.transform(places, lambda i: F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))).alias("h"), i.alias("i")))
+    return F.when(F.size(words) > WINDOW, F.array_sort(windows))
+
+
+def _places(windows: Column) -> Column:
+    """Where windows begin that have an equal neighbour, in order."""
+    again = F.filter(windows, lambda w, k: (w["h"] == F.get(windows, k - 1)["h"]) | (w["h"] == F.get(windows, k + 1)["h"]))
+    return F.array_sort(F.transform(again, lambda w: w["i"]))
 
-    Windows are sorted by content, so equal ones are neighbours; the places of
-    those that have an equal neighbour are sorted in turn, and each adds the words
-    up to the next place, five at most.
-    """
-    parts = ", ".join(f"{words}[i + {k}]" for k in range(WINDOW))
-    return F.expr(
-        f"CASE WHEN size({words}) > {WINDOW} THEN array_sort(transform(sequence(0, size({words}) - {WINDOW}), "
-        f"i -> struct(xxhash64({parts}) AS h, i AS i))) END"
-    )
 
+def _covered(places: Column) -> Column:
+    """Words in windows at the given places, each once: each window adds its words up to the next one's."""
+    step = lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get(places, k + 1) - p, F.lit(WINDOW)))
+    return F.coalesce(F.aggregate(F.transform(places, step), F.lit(0).cast("long"), lambda n, x: n + x), F.lit(0))
 
-def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` as struct ``doc`` with the counts that rules refer to; a null text has zeros."""
-    last = "size(places) - 1"
-    return (
-        docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("t"))
-        .select("doc", "t", F.filter(F.split("t", SPACE), lambda w: w != "").alias("words"),
-                F.filter(F.split("t", "\n"), lambda x: x.rlike(WORD)).alias("lines"))
-        .select("doc", "t", "words", "lines", _found_again("words").alias("windows"))
-        .select("doc", "t", "words", "lines", F.expr(
-            "array_sort(transform(filter(windows, (w, k) -> w.h = get(windows, k - 1).h OR w.h = get(windows, k + 1).h), w -> w.i))"
-        ).alias("places"))
-        .select(
-            "doc",
-            F.size("words").cast("long").alias("n_words"),
-            F.length(F.translate("t", " \t\n\v\f\r", "")).cast("long").alias("word_chars"),
-            (F.length("t") - F.length(F.translate("t", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-            F.size("lines").cast("long").alias("n_lines"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-            F.coalesce(F.expr(
-                f"aggregate(transform(places, (p, k) -> "
-                f"IF(k = {last}, {WINDOW}, least({WINDOW}, get(places, k + 1) - p))), 0L, (n, x) -> n + x)"
-            ), F.lit(0)).alias("n_repeat_words"),
+
+def text_counts(text: Column) -> Column:
+    """A struct of the counts that rules refer to; a null text has zeros."""
+    def counted(s: Column) -> Column:
+        t, words, lines = s["t"], s["words"], s["lines"]
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.translate(t, " \t\n\v\f\r", "")).cast("long").alias("word_chars"),
+            (F.length(t) - F.length(F.translate(t, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+            F.size(lines).cast("long").alias("n_lines"),
+            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+            # Other scripts have no stop words in the list, and are not judged by them.
+            F.size(F.filter(words, lambda w: (w >= "A") & (w < "{"))).cast("long").alias("n_latin_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            _named(_windows(words), lambda w: _named(_places(w), _covered)).alias("n_repeat_words"),
         )
-    )
+
+    split = lambda t: F.struct(
+        t.alias("t"), F.filter(F.split(t, SPACE), lambda w: w != "").alias("words"), F.filter(F.split(t, "\n"), lambda x: x.rlike(WORD)).alias("lines"))
+    return _named(F.coalesce(text, F.lit("")), lambda t: _named(split(t), counted))
 
 
 def judged(docs: DataFrame, text: str = "text", rules: dict[str, Rule] = RULES) -> DataFrame:
@@ -98,11 +103,13 @@ def judged(docs: DataFrame, text: str = "text", rules: dict[str, Rule] = RULES)
     did not fail before. Rows are judged one by one: equal rows get equal verdicts,
     and null or empty texts fail. Any other columns pass through inside ``doc``.
     """
-    base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    broken = F.array_compact(F.array(*(F.when(r.broken(), F.lit(name)) for name, r in rules.items())))
-    return text_counts(docs, text).select("*", base.alias("base_failed"), broken.alias("broken")).withColumn(
-        "kept", ~F.col("base_failed") & (F.size("broken") == 0)
-    )
+    def verdict(c: Column) -> Column:
+        base = (c["n_words"] < 10) | (100 * c["n_repeat_words"] > 20 * c["n_words"])
+        broken = F.array_compact(F.array(*(F.when(r.broken(c), F.lit(name)) for name, r in rules.items())))
+        return F.struct(c.alias("counts"), base.alias("base_failed"), broken.alias("broken"), (~base & (F.size(broken) == 0)).alias("kept"))
+
+    found = docs.select(F.struct("*").alias("doc"), _named(text_counts(F.col(text)), verdict).alias("verdict"))
+    return found.select("doc", "verdict.counts.*", "verdict.base_failed", "verdict.broken", "verdict.kept")
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:
