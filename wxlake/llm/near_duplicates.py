@@ -28,7 +28,7 @@ from wxlake.llm.hashing import shingle_sets
 from wxlake.llm.signature_tree import WORDS, SignatureTree, Similarity, overlaps, signature
 
 #: Nodes of a group that one task holds at once, for signatures and for texts.
-PART, TEXT_PART = 8192, 4096
+PART, TEXT_PART = 8192, 2048
 #: Groups up to this size are compared pair by pair, many groups at a time.
 SMALL = 12
 #: Shingles are counted in so many cells, as a power of two, and the counts added up in so many parts.

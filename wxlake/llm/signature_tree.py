@@ -20,7 +20,7 @@ TOGETHER = 2000
 #: Pairs of signatures in memory at once.
 STEP = 8192
 #: Sixty-four bits each. Signatures tell sets apart up to about twice as many elements as bits.
-WORDS = 16
+WORDS = 64
 
 
 def signature(elements: np.ndarray) -> np.ndarray:
