@@ -20,18 +20,25 @@ def in_known_language(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     return found.where("NOT rejected").select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Rows as struct ``doc`` with a number of their own, as ``doc_id`` may repeat or be missing."""
+    return staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+
+
 def without_copies(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each text: the one with the largest number, also where numbers repeat or are missing."""
-    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    rows = _numbered(docs)
     keyed = rows.select(F.struct("doc.doc_id", "row").alias("place"), "doc.text")
     dropped = block_naming.name_documents(keyed, key="place").where("NOT kept").select("place.row")
     return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def without_near_copies(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest number of each group of near duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, also where numbers repeat or are missing. Texts without words stay."""
+    rows = _numbered(docs)
+    found = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    dropped = found.where("component_id != doc_id").select(F.col("doc_id").alias("row"))
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def mixed_by_source(spark, docs: DataFrame, data_dir: str) -> DataFrame:
