@@ -86,6 +86,16 @@ def test_one_row_of_each_text_stays_in_the_corpus(spark):
     assert Counter((r.doc_id, (r.text or "").lower(), r.source) for r in got.collect()) == Counter([(1, "a", "x"), (2, "b", "y"), (None, "c", "x"), (3, "", "x")])
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    long = " ".join(f"word{i}" for i in range(100))
+    other = " ".join(f"other{i}" for i in range(100))
+    rows = [(1, long), (1, other), (2, long + " end"), (None, "x " + long), (None, "alone"), (3, other + " end"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [r.text for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()]
+    assert sorted("word" if "word5 " in t else "other" if "other5 " in t else t for t in left if t) == ["alone", "other", "word"]
+    assert len(left) == 5
+
+
 def linked_by_brute_force(rows):
     """Number of shingles of each row, and the component of each document; all rows of one number are one document."""
     sets = []
