@@ -33,7 +33,8 @@ def made_up_texts():
         words = text.split()
         words[rng.randrange(len(words))] = "changed"
         near.append(" ".join(words))
-    odd = [None, "", " \n\t", "one", "ONE", "É", "é", "two  words", "a b c d e a b c d e x a b c d e", "x\ny\nx\n \nx", "## | $ %"]
+    odd = [None, "", " \n\t", "one", "ONE", "É", "é", "two  words", "a b c d e a b c d e x a b c d e", "x\ny\nx\n \nx", "## | $ %",
+           "one <|endoftext|> two", "<s>one</s>. [UNK]"]
     return base + base[:5] + [base[0].upper()] * 14 + near + odd + [" ".join(base) * 3]
 
 
@@ -190,7 +191,6 @@ def token_ids(name, text, end):
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    t.encode_special_tokens = True
     return np.array([*t.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
@@ -219,9 +219,25 @@ def test_token_store_reads_back(spark, docs, rows, tmp_path):
     folder = tmp_path / "store"
     folder.mkdir()
     keys = token_store.write_store(more, f"file://{folder}", path)
-    found = token_store.token_digests(token_store.places(keys, f"file://{folder}"), f"file://{folder}", 2).collect()
-    want = [(i, crc32(token_ids("word_bpe_49k.json", t, 2).tobytes())) for i, t, *_ in [*rows, (3, "again"), (None, "no key")]]
-    assert Counter((r.doc_id, r.ids_crc32) for r in found) == Counter(want)
+    found = token_store.token_digests(token_store.places(keys, f"file://{folder}"), f"file://{folder}").collect()
+    ids = lambda text: token_ids("word_bpe_49k.json", text, 2)
+    want = [(i, len(ids(t)), crc32(ids(t).tobytes())) for i, t, *_ in [*rows, (3, "again"), (None, "no key")]]
+    assert Counter((r.doc_id, r.n, r.ids_crc32) for r in found) == Counter(want)
+    at = 0
+    for r in sorted(found, key=lambda r: (r.shard, r.at)):
+        at = r.at if r.at == 0 else at
+        assert r.at == at
+        at += r.n
+    wanted = spark.createDataFrame([(7,), (8,), (-1,)], "doc_id long")
+    by_key = {r.doc_id: r.ids for r in token_store.token_ids(wanted, f"file://{folder}").collect()}
+    assert by_key == {i: ids(rows[i][1]).tolist() for i in (7, 8)}
+
+
+def test_token_store_without_documents(spark, empty, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    (folder := tmp_path / "store").mkdir()
+    assert token_store.write_store(empty, f"file://{folder}", path).isEmpty()
+    assert token_store.token_ids(spark.createDataFrame([(7,)], "doc_id long"), f"file://{folder}").isEmpty()
 
 
 def test_chats_of_all_layouts_read_back(spark):
@@ -237,6 +253,35 @@ def test_chats_of_all_layouts_read_back(spark):
         assert [tuple(t) for t in row.turns] == [("user", tricky), ("assistant", "yes<")] and row.trained == ["yes<"]
     nothing = spark.createDataFrame([(None, "x")], "prompt string, other string")
     assert chat.canonical_turns(nothing).first().turns is None
+    assert chat.canonical_turns(nothing.limit(0)).isEmpty()
+
+
+def test_the_fullest_layout_converts_a_record(spark):
+    # Invented records that fill fields of several layouts, or leave optional ones empty.
+    fields = "prompt string, response string, system string, instruction string, input string, output string, messages array<struct<role:string,content:string>>"
+    said = [("user", "m"), ("assistant", "n")]
+    cases = [
+        (("p", None, None, None, None, None, said), said),
+        (("p", "r", "", None, None, None, None), [("user", "p"), ("assistant", "r")]),
+        (("p", "r", "s", None, None, None, said), [("system", "s"), ("user", "p"), ("assistant", "r")]),
+        (("p", "r", None, None, None, None, []), [("user", "p"), ("assistant", "r")]),
+        ((None, None, None, "i", "", "o", None), [("user", "i"), ("assistant", "o")]),
+        ((None, None, None, "i", "x", "o", None), [("user", "i\n\nx"), ("assistant", "o")]),
+        (("p", None, None, None, None, None, []), None),
+    ]
+    for record, turns in cases:
+        got = chat.canonical_turns(spark.createDataFrame([record], fields)).first()
+        assert (got.turns and [tuple(t) for t in got.turns]) == turns and (got.fingerprint is None) == (turns is None)
+
+
+def test_conversation_digests_by_hand(spark):
+    # Invented turns, one of which holds the template's own markers.
+    rows = [(1, 1, "assistant", "a<|end|>"), (1, 0, "user", None), (1, 2, "assistant", "b"), (2, 0, None, "only")]
+    got = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert got[1][1:5] == (3, sha("user\n\nassistant\na<|end|>\nassistant\nb\n"), 9, sha("a<|end|>b"))
+    assert got[2][1:5] == (1, sha("\nonly\n"), 0, sha(""))
+    assert got[2].formatted_chars == len("<|turn|><|text|>only<|end|>")
 
 
 def test_chat_plan_has_no_python(spark, sf_dir):
@@ -273,6 +318,42 @@ def test_toxicity_from_positive_and_unlabelled_texts():
     assert (model.score(pa.array([*(plain() for _ in range(100)), "", None])) < 0.7).mean() > 0.97
 
 
+def test_toxicity_on_held_out_labels(spark, data_root):
+    for size, found in (("sf0.01", 0.5), ("sf0.1", 0.8)):
+        labels = spark.read.parquet(f"{data_root}/{size}/labels.parquet").where("toxic IS NOT NULL")
+        got = toxicity.document_toxicity(spark, f"{data_root}/{size}").where("held_out").join(labels, "doc_id").toPandas()
+        toxic = got.toxic == 1
+        ranks = got.score.rank()
+        area = (ranks[toxic].sum() - toxic.sum() * (toxic.sum() + 1) / 2) / (toxic.sum() * (~toxic).sum())
+        assert area > 0.9 and got.predicted[toxic].mean() > found and got.predicted[~toxic].mean() < 0.01
+
+
+def test_toxicity_without_rows_and_with_clashing_columns(spark, empty):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    model = toxicity.train(empty, labels)
+    assert toxicity.scored(empty, model).isEmpty()
+    row = toxicity.scored(spark.createDataFrame([("some text", "clash", "x")], "text string, score string, words string"), model).first()
+    assert 0 <= row.score <= 1 and row.words == "x"
+
+
+def test_more_formats_of_personal_values(spark, empty):
+    # Invented values; account and card numbers have valid check digits.
+    values = ["555-123-4567", "(555) 123-4567", "2/29/1980", "1980/02/29", "2.3.1980", "4111.1111.1111.1111", "078-05-1120",
+              "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68 5390 0754 7034", "anna.1980-02-29@example.com"]
+    shape = lambda text: re.sub(r"[A-Z]", "A", re.sub(r"\d", "0", re.sub(r"[a-z]", "a", text)))
+    for value in values:
+        for text in ("{}", "call {} NOW", "({}), 12"):
+            new, found = pseudonyms.pseudonymised(text.format(value), b"k")
+            assert value not in new and len(found) == 1 and shape(new) == shape(text.format(value))
+            assert pseudonyms.pseudonymised(new, b"k", back=True)[0] == text.format(value)
+    assert pseudonyms.pseudonymised("2/30/1980 DE88 3704 0044 0532 0130 00", b"k")[1] == []
+    rng = random.Random(6)
+    for _ in range(3000):
+        text = "".join(rng.choices("0123456789" * 3 + "-./ @+()AB", k=30)) + rng.choice(["@example.com", "", " 1/2/1990"])
+        assert pseudonyms.pseudonymised(pseudonyms.pseudonymised(text, b"k")[0], b"k", back=True)[0] == text
+    assert pseudonyms.without_personal_data(empty, "k").isEmpty()
+
+
 def test_pseudonyms_keep_format_and_turn_back(spark):
     # Invented numbers; the first card number has a valid check digit, the second has not.
     text = "card 4111 1111 1111 1111, not 4111111111111112, born 1980-02-29 not 1981-02-29, ip 10.0.0.1, +1 (555) 555-0100, a.b1@example.com"

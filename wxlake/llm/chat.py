@@ -2,8 +2,9 @@
 
 Training sets lay out conversations in many ways. ``LAYOUTS`` declares, per way,
 the nested fields that carry the conversation and how they read as turns. A
-record's fingerprint is a hash over the paths of the known fields that it fills,
-and the layout with that fingerprint converts it. All steps are Spark expressions.
+layout's fingerprint is a hash over the paths of its fields. Of the layouts whose
+fingerprint equals that of the same fields as far as the record fills them, the one
+with most fields converts it. All steps are Spark expressions.
 
 In the text, each turn is a block ``<|turn|>role<|text|>text<|end|>``. Where a
 role or text itself has ``<|``, with any backslashes in between, one more
@@ -49,6 +50,8 @@ LAYOUTS = {
     ("prompt", "response", "system"): _exchange("prompt", "response", "system"),
 }
 KNOWN = sorted({path for paths in LAYOUTS for path in paths})
+#: Fields that many records have and leave empty.
+OPTIONAL = {"input", "system"}
 
 
 def field_paths(schema: T.StructType) -> set[str]:
@@ -70,18 +73,28 @@ def _fingerprint(paths: Column) -> Column:
 def canonical_turns(records: DataFrame) -> DataFrame:
     """``records`` as struct ``record`` with ``fingerprint`` and ``turns`` (role, text).
 
-    A known field counts as filled if its column is not null. Records that fill the
-    fields of no layout, such as empty ones, get null turns. Null roles and texts
-    read as empty. Fields that no layout names are ignored, whatever they are
-    called. Equal rows are converted alike; an empty table gives no rows.
+    A known field counts as filled if its column is not null; a list must have
+    entries, and an optional text characters. A record may fill fields of several
+    layouts: the one with most fields wins, then the first in ``LAYOUTS``. Records
+    that fill the fields of no layout, such as empty ones, get null turns and a null
+    fingerprint. Null roles and texts read as empty. Fields that no layout names are
+    ignored, whatever they are called. Equal rows are converted alike; an empty table
+    gives no rows.
     """
     there = field_paths(records.schema)
-    filled = [F.when(F.col(f"`{p.split('.')[0]}`").isNotNull(), F.lit(p)) for p in KNOWN if p in there]
-    fingerprint = _fingerprint(F.array_compact(F.array(F.lit(None).cast("string"), *filled)))
-    turns = F.lit(None).cast(TURNS)
-    for paths, reading in LAYOUTS.items():
+
+    def filled(path: str) -> Column:
+        column = F.col(f"`{path.split('.')[0]}`")
+        enough = F.size(column) > 0 if "." in path else column != "" if path in OPTIONAL else column.isNotNull()
+        return F.when(enough, F.lit(path))
+
+    fingerprint, turns = F.lit(None).cast("long"), F.lit(None).cast(TURNS)
+    for paths, reading in sorted(reversed(LAYOUTS.items()), key=lambda layout: len(layout[0])):
         if there.issuperset(paths):
-            turns = F.when(fingerprint == _fingerprint(F.array(*map(F.lit, sorted(paths)))), F.expr(reading).cast(TURNS)).otherwise(turns)
+            own = _fingerprint(F.array(*map(F.lit, sorted(paths))))
+            fits = _fingerprint(F.array_compact(F.array(*map(filled, sorted(paths))))) == own
+            fingerprint = F.when(fits, own).otherwise(fingerprint)
+            turns = F.when(fits, F.expr(reading).cast(TURNS)).otherwise(turns)
     text = lambda c: F.coalesce(c, F.lit(""))
     return records.select(
         F.struct("*").alias("record"), fingerprint.alias("fingerprint"),

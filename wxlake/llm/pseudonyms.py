@@ -12,6 +12,7 @@ import datetime
 import hashlib
 import ipaddress
 import re
+import secrets
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -148,15 +149,58 @@ FIRST_DAY, DAYS = datetime.date(1900, 1, 1), 73049
 
 
 def _date(text: str, key: bytes, back: bool) -> str | None:
-    """Any day of 1900 to 2099 becomes another one in the same notation."""
-    form = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}[re.search(r"\D", text)[0]]
+    """Any day of 1900 to 2099 becomes another one in the same notation.
+
+    Months and days written with one digit get such ones again, so that the way back
+    knows how they were written.
+    """
+    fields, mark = re.findall(r"\d+", text), re.search(r"\D", text)[0]
+    order = (0, 1, 2) if len(fields[0]) == 4 else (2, 1, 0) if mark == "." else (2, 0, 1)
     try:
-        day = (datetime.datetime.strptime(text, form).date() - FIRST_DAY).days
+        day = (datetime.date(*(int(fields[i]) for i in order)) - FIRST_DAY).days
     except ValueError:
         return None
     if not 0 <= day < DAYS:
         return None
-    return (FIRST_DAY + datetime.timedelta(permuted(day, DAYS, key, back))).strftime(form)
+    while True:
+        day = permuted(day, DAYS, key, back)
+        new = FIRST_DAY + datetime.timedelta(day)
+        parts = dict(zip(order, (new.year, new.month, new.day)))
+        written = [str(parts[i]).zfill(len(f)) for i, f in enumerate(fields)]
+        if [*map(len, written)] == [*map(len, fields)]:
+            return mark.join(written)
+
+
+_SOCIAL_SECURITY = r"\b(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}\b"
+
+
+def _social_security(text: str, key: bytes, back: bool) -> str:
+    """Numbers that are never given out are passed over."""
+    while True:
+        text = _characters(text, key, back)
+        if re.fullmatch(_SOCIAL_SECURITY, text):
+            return text
+
+
+def _iban_check(text: str) -> str:
+    """The two digits behind the country of an account number: the whole leaves 1 when divided by 97."""
+    plain = text.replace(" ", "")
+    return f"{98 - int(''.join(str(int(c, 36)) for c in plain[4:] + plain[:2] + '00')) % 97:02}"
+
+
+def _iban(text: str, key: bytes, back: bool) -> str | None:
+    """The country stays and the check digits follow. A word behind the number may look like part of it."""
+    valid = lambda t: len(t.replace(" ", "")) >= 15 and t[2:4] == _iban_check(t)
+    ends = [m.end() for m in re.finditer(r"\w+", text)][::-1]
+    for i, end in enumerate(ends):
+        now, longer = text[:end], [text[end:e] for e in ends[:i]]
+        if valid(now):
+            while True:
+                now = now[:4] + _characters(now[4:], key, back)
+                now = now[:2] + _iban_check(now) + now[4:]
+                if not any(valid(now + rest) for rest in longer):
+                    return now + text[end:]
+    return None
 
 
 def _phone(text: str, key: bytes, back: bool) -> str:
@@ -175,29 +219,37 @@ class Kind:
     pattern: str
     #: The pseudonym of a value, or None if the value isn't valid.
     replace: Callable[[str, bytes, bool], str | None]
+    #: The kind whose values these are in another notation, and whose pseudonyms they share.
+    like: str = ""
 
 
 KINDS = {
     "email": Kind(r"[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mailbox),
     "phone": Kind(r"\+\d{1,3}[ -](?:\(\d{2,4}\)|\d{2,4})(?:[ -]?\d{2,4}){2,3}(?!\d)", _phone),
-    "date": Kind(r"\b(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})\b", _date),
+    "local_phone": Kind(r"(?<![\d-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?!-?\d)", _characters),
+    "date": Kind(r"\b(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})\b", _date),
     "ip": Kind(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)", _address),
-    "social_security": Kind(r"\b(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}\b", _characters),
+    "social_security": Kind(_SOCIAL_SECURITY, _social_security),
+    "dotted_card": Kind(r"(?<![\d.])\d{4}(?:\.\d{4}){3}(?!\.?\d)", _card, like="card"),
+    "iban": Kind(r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
 }
 # A card is looked for in the whole row of digit groups around it, up to the next value of another kind.
-_OTHER = "|".join(KINDS[name].pattern for name in ("date", "ip", "social_security"))
+_OTHER = "|".join(KINDS[name].pattern for name in ("local_phone", "date", "ip", "social_security"))
 KINDS["card"] = Kind(rf"(?<!\d)\d(?:\d|[ -](?!{_OTHER})\d){{12,}}(?!\d)", _card)
-_ANY = re.compile("|".join(f"(?P<{name}>{k.pattern})" for name, k in KINDS.items() if name != "email"))
-_EMAIL = re.compile(KINDS["email"].pattern)
+#: The text is searched once for each of these. Later ones may change a value again, so the way back takes them in reverse.
+PASSES = [
+    re.compile("|".join(f"(?P<{name}>{KINDS[name].pattern})" for name in names))
+    for names in (["email"], ["iban"], [name for name in KINDS if name not in ("email", "iban")])
+]
 
 
 def pseudonymised(text: str, key: bytes, back: bool = False) -> tuple[str, list[str]]:
-    """``text`` with its personal values replaced, and the kinds of those values in order of kind, then place."""
+    """``text`` with its personal values replaced, and the kinds of those values by pass, then place."""
     found = []
 
     def replace(m: re.Match) -> str:
-        name = m.lastgroup or "email"
-        secret = hashlib.blake2b(name.encode(), key=key).digest()
+        name = m.lastgroup
+        secret = hashlib.blake2b((KINDS[name].like or name).encode(), key=key).digest()
         if name == "card":
             new, times = _cards(m[0], secret, back)
             found.extend([name] * times)
@@ -208,9 +260,10 @@ def pseudonymised(text: str, key: bytes, back: bool = False) -> tuple[str, list[
         found.append(name)
         return new
 
-    if "@" in text:
-        text = _EMAIL.sub(replace, text)
-    return _ANY.sub(replace, text), found
+    for values in reversed(PASSES) if back else PASSES:
+        if values is not PASSES[0] or "@" in text:
+            text = values.sub(replace, text)
+    return text, found
 
 
 def without_personal_data(docs: DataFrame, key: str, column: str = "text", back: bool = False) -> DataFrame:
@@ -235,6 +288,11 @@ def without_personal_data(docs: DataFrame, key: str, column: str = "text", back:
 
 
 def pseudonymised_documents(spark, data_dir: str) -> DataFrame:
-    """Every document's text with pseudonyms; the key comes from the setting ``spark.wxlake.pseudonym.key``."""
-    key = spark.conf.get("spark.wxlake.pseudonym.key", "not a secret: set your own key")
+    """Every document's text with pseudonyms.
+
+    The key comes from the setting ``spark.wxlake.pseudonym.key``. Without one, a
+    random key is drawn for this call and kept nowhere: values still link documents
+    of the result, but nobody can turn them back.
+    """
+    key = spark.conf.get("spark.wxlake.pseudonym.key", None) or secrets.token_hex(32)
     return without_personal_data(documents(spark, data_dir).select("doc_id", "text"), key)

@@ -6,7 +6,8 @@
   nothing else, in ascending order of their keys within and across shards
 * ``index-N.npz``: for the keys whose hash falls in bucket N, a minimal perfect
   hash. Each key has a slot of its own, with a fingerprint of the key, the shard,
-  where its ids begin there and how many they are.
+  where its ids begin there and how many they are
+* ``store.json``: how many buckets there are, the bytes of an id, and the end id
 
 A perfect hash sends every other key to some slot as well; the fingerprint tells.
 """
@@ -14,6 +15,7 @@ A perfect hash sends every other key to some slot as well; the fingerprint tells
 from __future__ import annotations
 
 import io
+import json
 import os
 import uuid
 from zlib import crc32
@@ -33,6 +35,7 @@ END = 2
 BUCKET_KEYS = 1_000_000
 #: Ids that one task reads from a shard at a time.
 STRETCH = 8_000_000
+PLACE = "doc_id bigint, copy bigint, shard bigint, at bigint, n bigint"
 
 
 class PerfectHash:
@@ -141,19 +144,42 @@ def write_store(docs: DataFrame, uri: str, tokenizer_path: str, end: int = END)
                  **{f"level{i}": np.packbits(bits) for i, bits in enumerate(perfect.levels)}, sizes=[len(b) for b in perfect.levels])
         files, folder = _folder(uri)
         _put(files, f"{folder}/index-{table['bucket'][0]}.npz", lambda out: out.write(content.getvalue()))
-        return table.select(["doc_id", "copy", "bucket"])
+        return table.select(["doc_id", "copy"])
 
     buckets = stored.count() // BUCKET_KEYS + 1
-    bucketed = stored.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "copy"), F.lit(buckets)))
-    return staged(bucketed.groupBy("bucket").applyInArrow(index, f"{keys}, bucket bigint"), "token-keys")
+    done = staged(_in_buckets(stored, buckets).applyInArrow(index, keys), "token-keys")
+    files, folder = _folder(uri)
+    settings = {"buckets": buckets, "id_bytes": tokenizer(tokenizer_path).dtype.itemsize, "end": end}
+    _put(files, f"{folder}/store.json", lambda out: out.write(json.dumps(settings).encode()))
+    return done
+
+
+def _in_buckets(keys: DataFrame, buckets: int):
+    return keys.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "copy"), F.lit(buckets))).groupBy("bucket")
+
+
+def settings_of(uri: str) -> dict[str, int]:
+    files, folder = _folder(uri)
+    with files.open_input_file(f"{folder}/store.json") as f:
+        return json.loads(f.read())
 
 
 def places(keys: DataFrame, uri: str) -> DataFrame:
-    """Look ``keys`` (doc_id, copy, bucket) up in the index: shard, first id there and number of ids. Keys not stored are left out."""
+    """Look keys up in the index: shard, first id there and number of ids.
+
+    ``keys`` has ``doc_id`` and, to reach further rows of a repeated one, ``copy``;
+    without it the first is meant. Keys not stored are left out, apart from one in
+    four billion, whose fingerprint agrees by chance. Keys asked for twice come twice.
+    """
+    copy = F.col("copy").cast("bigint") if "copy" in keys.columns else F.lit(0).cast("bigint")
+    wanted = keys.select(F.col("doc_id").cast("bigint").alias("doc_id"), copy.alias("copy"))
 
     def look_up(table: pa.Table) -> pa.Table:
         files, folder = _folder(uri)
-        with files.open_input_file(f"{folder}/index-{table['bucket'][0]}.npz") as f:
+        path = f"{folder}/index-{table['bucket'][0]}.npz"
+        if files.get_file_info(path).type == fs.FileType.NotFound:
+            return none
+        with files.open_input_file(path) as f:
             slots = np.load(io.BytesIO(f.read()))
         hashes = _hashes(table)
         at = PerfectHash([np.unpackbits(slots[f"level{i}"], count=n).astype(bool) for i, n in enumerate(slots["sizes"])]).slots(hashes)
@@ -163,11 +189,13 @@ def places(keys: DataFrame, uri: str) -> DataFrame:
             out = out.append_column(c, pa.array(slots[c][at]))
         return out.filter(pa.array(found))
 
-    return keys.groupBy("bucket").applyInArrow(look_up, "doc_id bigint, copy bigint, shard bigint, at bigint, n bigint")
+    none = pa.schema([(c, pa.int64()) for c in ("doc_id", "copy", "shard", "at", "n")]).empty_table()
+    return _in_buckets(wanted, settings_of(uri)["buckets"]).applyInArrow(look_up, PLACE)
 
 
-def token_digests(found: DataFrame, uri: str, width: int) -> DataFrame:
-    """Read the ids at the places ``found`` and return the checksum of each document's."""
+def _read(found: DataFrame, uri: str, column: str, kind: str, made) -> DataFrame:
+    """``found`` with ``column``: what ``made`` returns for the ids of all documents in a stretch of a shard."""
+    width = settings_of(uri)["id_bytes"]
 
     def read(table: pa.Table) -> pa.Table:
         files, folder = _folder(uri)
@@ -175,11 +203,21 @@ def token_digests(found: DataFrame, uri: str, width: int) -> DataFrame:
         with files.open_input_file(f"{folder}/shard-{table['shard'][0]}.ids") as f:
             f.seek(int(at.min()) * width)
             ids = np.frombuffer(f.read(int((at + n).max() - at.min()) * width), f"<u{width}")
-        sums = [crc32(ids[a: a + k].astype("<u4")) for a, k in zip(at - at.min(), n)]
-        return table.select(["doc_id", "copy", "shard", "at", "n"]).append_column("ids_crc32", pa.array(sums, pa.int64()))
+        return table.select(["doc_id", "copy", "shard", "at", "n"]).append_column(column, made([ids[a: a + k] for a, k in zip(at - at.min(), n)]))
 
     stretches = found.groupBy("shard", F.expr(f"at div {STRETCH}").alias("stretch"))
-    return stretches.applyInArrow(read, "doc_id bigint, copy bigint, shard bigint, at bigint, n bigint, ids_crc32 bigint")
+    return stretches.applyInArrow(read, f"{PLACE}, {column} {kind}")
+
+
+def token_digests(found: DataFrame, uri: str) -> DataFrame:
+    """The places ``found`` with ``ids_crc32``, the checksum of the ids that stand there."""
+    return _read(found, uri, "ids_crc32", "bigint", lambda each: pa.array([crc32(ids.astype("<u4")) for ids in each], pa.int64()))
+
+
+def token_ids(keys: DataFrame, uri: str) -> DataFrame:
+    """The ids of the documents that ``keys`` names, as ``places`` takes them: doc_id, copy and ``ids``."""
+    read = _read(places(keys, uri), uri, "ids", "array<bigint>", lambda each: pa.array(each, pa.list_(pa.int64())))
+    return read.select("doc_id", "copy", "ids")
 
 
 def stored_documents(spark, data_dir: str) -> DataFrame:
@@ -190,6 +228,6 @@ def stored_documents(spark, data_dir: str) -> DataFrame:
     sizes = found.groupBy("shard").agg(F.sum("n").alias("ids"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     first = sizes.select("shard", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("first"))
-    return token_digests(found, uri, tokenizer(path).dtype.itemsize).join(first, "shard").select(
+    return token_digests(found, uri).join(first, "shard").select(
         "doc_id", (F.col("first") + F.col("at")).alias("start"), F.col("n").alias("n_tokens"), "ids_crc32"
     )

@@ -21,15 +21,18 @@ class WordwiseTokenizer:
     space before a visible character is always such a place, as is the end of a
     word before a full stop or comma. So a text is cut there, each distinct piece is
     encoded once and remembered, and the ids are put together. Strings of special
-    tokens inside a text are ordinary text.
+    tokens inside a text get those tokens' ids, as the library does by default, or
+    count as ordinary text if ``literal``.
     """
 
-    def __init__(self, path: str, remembered: int = 1_200_000):
+    def __init__(self, path: str, remembered: int = 1_200_000, literal: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = literal
+        special = [] if literal else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._uncut = "|".join(re.escape(s) for s in [_CUT, *special])
         self._word_ends = bool(self._tokenizer.model.end_of_word_suffix)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._remembered, self._ids = remembered, {}
@@ -58,7 +61,7 @@ class WordwiseTokenizer:
             texts = pc.replace_substring_regex(texts, "[ \n]+", " ")
         cut = pc.replace_substring_regex(texts, r" ([^\s\x1f])", _CUT + r" \1")
         cut = pc.replace_substring_regex(cut, r"([a-z])([.,])", r"\1" + _CUT + r"\2")
-        clash = pc.match_substring(texts, _CUT)
+        clash = pc.match_substring_regex(texts, self._uncut)
         if pc.any(clash).as_py():
             cut = pc.if_else(clash, texts, cut)
         pieces = pc.split_pattern(cut, _CUT)

@@ -25,6 +25,8 @@ from wxlake.sources.tables import read_table
 BEGINNINGS = (5, 7)
 #: Weaker differences than this are left to chance.
 CHANCE = 2.5
+#: With few confirmed texts hardly any difference is that strong; then this part of the strongest one is enough.
+PART_OF_STRONGEST = 0.6
 
 
 def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -64,7 +66,7 @@ def _aligned(features: tuple[np.ndarray, np.ndarray], words: np.ndarray) -> np.n
 
 
 def _telling_words(positive: list, unlabelled: list, most: int) -> np.ndarray:
-    """Words whose strength differs most between the two sides, and by ``CHANCE`` times its chance spread at least."""
+    """Words whose strength differs most between the two sides, and by ``CHANCE`` times its chance spread, or less if all are weak."""
     words = np.concatenate([f for f, _ in [*positive, *unlabelled]])
     strength = np.concatenate([s for _, s in [*positive, *unlabelled]])
     toxic = np.arange(len(words)) < sum(len(f) for f, _ in positive)
@@ -74,7 +76,8 @@ def _telling_words(positive: list, unlabelled: list, most: int) -> np.ndarray:
     spread = np.sqrt((p + u + 1 / len(positive)) * (1 / len(positive) + 1 / len(unlabelled)))
     surprise = np.abs(p - u) / spread
     first = np.argsort(-surprise, kind="stable")[:most]
-    return np.sort(distinct[first[surprise[first] >= CHANCE]])
+    enough = min(CHANCE, PART_OF_STRONGEST * surprise.max(initial=0))
+    return np.sort(distinct[first[surprise[first] >= enough]])
 
 
 def fit(positive: pa.Array, unlabelled: pa.Array, prior: float, words: int = 300, steps: int = 600, decay: float = 2e-4) -> ToxicityModel:
