@@ -20,7 +20,7 @@ from wxlake.operators.maintenance import in_partitions, open_batches, rewrite_pa
 from wxlake.plans.ingest import files_to_load, records_from_raw, requested_files, resume_points
 from wxlake.sources.fs import Files
 from wxlake.sources.tables import read_table, staged, work_dir
-from wxlake.streaming import stream
+from wxlake.streaming import silence, stream
 from wxlake.streaming.commit import TableCommitter
 
 PARTIALS_DDL = "station_id STRING, rows BIGINT, country_code STRING, year INT, month INT"
@@ -210,6 +210,17 @@ def stream_to_table(spark: SparkSession, data_dir: str, lake: Lake | None = None
     return stream_topic(lake)
 
 
+def silent_stations(spark: SparkSession, data_dir: str, lake: Lake | None = None, hours: int = 48) -> DataFrame:
+    """Stream the messages, raise an alert for each station that sends nothing for over ``hours``, and return all silences.
+
+    The alerts stay below the lake's reports; a later run with the same lake goes on from there."""
+    lake = lake or Lake(spark, "silence")
+    folder = f"{lake.reports}/silence"
+    stream.publish_topic(read_table(spark, data_dir, "weather_messages"), lake.topic, SEGMENT_MESSAGES)
+    silence.watch(stream.file_messages(spark, lake.topic), folder, f"{lake.checkpoint}/silence", hours)
+    return silence.silences(silence.seen_so_far(spark, folder), hours)
+
+
 def stream_with_intake_cap(spark: SparkSession, data_dir: str, max_messages: int = 10_000,
                            processing_time: str | None = None) -> DataFrame:
     """The message stream with at most ``max_messages`` per batch. A finite
