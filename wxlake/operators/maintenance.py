@@ -11,6 +11,7 @@ Only partition keys and per-partition reports are collected to the driver.
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 
@@ -59,11 +60,14 @@ def _key_text(values) -> str:
     return "\u0001".join(_NULL_TOKEN if v is None else str(v) for v in values)
 
 
+def _partition_text():
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit(_NULL_TOKEN)) for k in KEYS])
+
+
 def in_partitions(keys: list):
     """Rows of the listed partitions. The test is over partition columns
     only, so the scan prunes every other partition directory."""
-    text = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit(_NULL_TOKEN)) for k in KEYS])
-    return text.isin([_key_text(k) for k in keys])
+    return _partition_text().isin([_key_text(k) for k in keys])
 
 
 def finish_swaps(spark: SparkSession, table: str, location: str) -> int:
@@ -92,11 +96,12 @@ def open_batches(spark: SparkSession, location: str) -> list[str]:
 
 
 def rewrite_partitions(spark: SparkSession, table: str, location: str, keys: list, rows: DataFrame,
-                       single_file: bool = False) -> dict:
+                       single_file: bool = False, pieces: str | None = None) -> dict:
     """Replace the files of the listed partitions with ``rows``, which must
     hold exactly the new rows of those partitions. Returns staged row counts.
 
-    ``single_file`` writes each partition as one file, by one task."""
+    ``single_file`` writes each partition as one file, by one task. ``pieces`` names
+    a column of ``rows``, each value of which gets a file of its own in its partition."""
     files = Files(spark)
     location = files.qualify(location.rstrip("/"))
     if waiting := open_batches(spark, location):
@@ -106,22 +111,25 @@ def rewrite_partitions(spark: SparkSession, table: str, location: str, keys: lis
     staged = f"{location}/_staging/rewrite-{run}"
     retired = f"{location}/_retired/rewrite-{run}"
     expected = {tuple(r[:3]): r[3] for r in rows.groupBy(*KEYS).count().collect()}
-    if single_file:
+    if pieces:
+        rows.select(*spec.TABLE_COLUMNS, pieces).repartition(*KEYS, pieces).write.partitionBy(*KEYS, pieces).parquet(staged)
+    elif single_file:
         rows.select(*spec.TABLE_COLUMNS).repartition(*KEYS).write.partitionBy(*KEYS).parquet(staged)
     else:
         tbl.write_partitioned(rows, staged, mode="errorifexists")
+    new_files = f"{pieces}=*/part-*" if pieces else "part-*"
     got = {
         tuple(r[:3]): r[3]
         for r in spark.read.schema(spec.TABLE_DDL).parquet(staged).groupBy(*KEYS).count().collect()
-    } if files.glob(f"{staged}/*/*/*/part-*") else {}
+    } if files.glob(f"{staged}/*/*/*/{new_files}") else {}
     if got != expected:
         raise RuntimeError("staged row counts differ from the source; table left unchanged")
     moved = lambda source, target, name: [
-        (path, f"{target}/{d}/{path.rsplit('/', 1)[1]}")
+        (path, f"{target}/{d}/{'-'.join(path.rsplit('/', name.count('/') + 1)[1:])}")
         for d in map(partition_dir, keys) for path in files.glob(f"{source}/{d}/{name}")
     ]
     files.put(f"{location}/_swaps/{run}.json", json.dumps({
-        "retire": moved(location, retired, "*"), "publish": moved(staged, location, "part-*"),
+        "retire": moved(location, retired, "*"), "publish": moved(staged, location, new_files),
         "partitions": [k for k in keys if k in got],
     }))
     finish_swaps(spark, table, location)
@@ -149,6 +157,40 @@ def compact(spark: SparkSession, table: str, location: str, threshold: int = 10,
     return spark.createDataFrame(report, schema)
 
 
+def compact_to_size(spark: SparkSession, table: str, location: str, target: int = 32 << 20, listing: DataFrame | None = None) -> DataFrame:
+    """Rewrite partitions with files far from ``target`` bytes, so that big ones keep several files of about that size.
+
+    A partition is rewritten if it has a file of over 1.25 times the target, or more
+    than one of under half of it; afterwards it has neither. Sizes come from
+    ``listing`` if given, else from storage. As rows pack better in larger files, a
+    partition may need another pass with fewer files.
+
+    Returns country_code, year, month, files_before, files_after, row_count.
+    """
+    picked = storage.ill_sized_partitions(storage_listing(spark, location) if listing is None else listing, target).collect()
+    before, rows_of = {tuple(r[:3]): r.file_count for r in picked}, {}
+    keys = list(before)
+    for _ in range(6):
+        if not keys:
+            break
+        sizes = storage.partition_file_counts(storage_listing(spark, location)).where(in_partitions(keys))
+        # Equal parts of at most 1.1 times the target are over half of it, with some room on both sides.
+        parts = {_key_text(r[:3]): n for r in sizes.collect() if (n := math.ceil(r.total_bytes / (1.1 * target))) > 1}
+        several = F.create_map(*[F.lit(x) for item in parts.items() for x in item])[_partition_text()] if parts else F.lit(None).cast("int")
+        piece = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.coalesce(several, F.lit(1)))
+        rows = spark.table(table).where(in_partitions(keys)).select(*spec.TABLE_COLUMNS, piece.alias("piece"))
+        rows_of |= rewrite_partitions(spark, table, location, keys, rows, pieces="piece")
+        again = storage.ill_sized_partitions(storage_listing(spark, location), target).where(in_partitions(keys))
+        keys = [tuple(r[:3]) for r in again.collect()]
+    if keys:
+        raise RuntimeError(f"{len(keys)} partitions can't be cut into files of about {target} bytes")
+    after = {tuple(r[:3]): r.file_count for r in storage.partition_file_counts(storage_listing(spark, location)).collect()} if before else {}
+    return spark.createDataFrame(
+        [(*k, n, after.get(k, 0), rows_of.get(k, 0)) for k, n in before.items()],
+        "country_code STRING, year INT, month INT, files_before BIGINT, files_after BIGINT, row_count BIGINT",
+    )
+
+
 def compact_until_settled(spark: SparkSession, table: str, location: str, threshold: int = 10,
                           cap: int = 5) -> DataFrame:
     """Run capped compactions until no partition exceeds ``threshold`` files."""
