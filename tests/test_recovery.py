@@ -6,7 +6,7 @@ import pytest
 
 from wxlake import spec
 from wxlake.operators import maintenance
-from wxlake.plans import lake
+from wxlake.plans import ingest, lake
 from wxlake.sources.fs import Files
 from wxlake.streaming import stream
 
@@ -52,6 +52,32 @@ def test_unread_lines_arrive_once(spark):
     assert stations(lk) == ["L1", "L2", "L3"]
 
 
+def test_resumed_records_survive_a_stop(spark, tmp_path, monkeypatch):
+    lines, at = [], 0
+    for i, text in enumerate([HEADER, *(f"L{k};2020-01-01;1;1;1;1;1;N;1,2;US" for k in range(5))]):
+        lines.append(("f.csv", i, at, text))
+        at += len(text) + 1
+    progress = spark.createDataFrame([("f.csv", lines[2][2], WHEN)], "file_name string, bytes_read long, saved_at timestamp")
+
+    def landed(n):
+        folder = tmp_path / f"landed-{n}"
+        spark.createDataFrame(lines[:n], "file_name string, line_no long, byte_offset long, line string").write.parquet(f"{folder}/raw_lines.parquet")
+        progress.write.parquet(f"{folder}/ingest_progress.parquet")
+        return str(folder)
+
+    out, names = f"{tmp_path}/resumed", lambda rows: sorted(r.ghcn_din for r in rows.collect())
+    # Stopped once the records are written and before the position is.
+    with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
+        stop.setattr(ingest.F, "current_timestamp", lambda: 1 / 0)
+        ingest.resume_file_ingest(spark, landed(4), out)
+    first = landed(5)
+    assert names(ingest.resume_file_ingest(spark, first, out)) == ["L1", "L2", "L3"]
+    # The caller stopped before it used them; nothing is read again, and nothing is lost.
+    assert names(ingest.resume_file_ingest(spark, first, out)) == []
+    assert names(ingest.resume_file_ingest(spark, landed(6), out)) == ["L4"]
+    assert names(ingest.resumed_records(spark, out)) == ["L1", "L2", "L3", "L4"]
+
+
 def test_a_swap_cut_short_is_finished(spark, monkeypatch):
     lk = lake.Lake(spark, "swap").create()
     codes = ["US", "É", "A+B", "a/b", "Z&Z"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +101,7 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_points(raw: DataFrame, progress: DataFrame) -> DataFrame:
     """Per file: the line a resumed load starts at, from the latest saved
-    position (ties: largest bytes_read), its last line and where that ends;
+    position (ties: largest bytes_read), its last line and where the next would begin;
     files without a save start at 0. Files read to the end are left out."""
     latest = progress.groupBy("file_name").agg(
         F.max(F.struct("saved_at", "bytes_read")).getField("bytes_read").alias("position")
@@ -113,23 +115,33 @@ def resume_points(raw: DataFrame, progress: DataFrame) -> DataFrame:
         F.first("position").alias("position"),
     )
     return per_file.where(F.col("position") < F.col("end")).select(
-        "file_name", F.coalesce("start_line", F.lit(0)).alias("start_line"), "last_line", F.col("end").alias("bytes_read")
+        "file_name", F.coalesce("start_line", F.lit(0)).alias("start_line"), "last_line", (F.col("end") + 1).alias("bytes_read")
     )
 
 
-def resume_file_ingest(spark: SparkSession, data_dir: str, saves: str | None = None) -> DataFrame:
+def resume_file_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Records of the lines a resumed load still has to read: from the line
     holding each file's saved position on, validated as part of the whole file.
 
-    Once they are written, the new position of each file is added to the folder
-    ``saves``, and a later run with that folder goes on from there."""
+    The records are written below ``folder``, and then each file's new position,
+    from which a later run with that folder goes on. A caller that stopped before it
+    had used the records finds them by ``resumed_records``."""
     raw, progress = _raw(spark, data_dir), read_table(spark, data_dir, "ingest_progress")
     progress = progress.select("file_name", "bytes_read", "saved_at")
-    saves = saves or f"{work_dir(spark, 'progress')}/saves"
-    if Files(spark).glob(f"{saves}/part-*"):
-        progress = progress.unionByName(spark.read.parquet(saves))
+    folder = folder or work_dir(spark, "resumed")
+    if Files(spark).glob(f"{folder}/saves/part-*"):
+        progress = progress.unionByName(spark.read.parquet(f"{folder}/saves").drop("records"))
     starts = staged(resume_points(raw, progress), "resume-points")
     unread = records_from_raw(raw).join(starts, "file_name").where(F.col("line_no") >= F.col("start_line"))
-    records = staged(unread.drop("start_line", "last_line", "bytes_read"), "resumed-records")
-    starts.select("file_name", "bytes_read", F.current_timestamp().alias("saved_at")).write.mode("append").parquet(saves)
-    return records
+    records = f"{folder}/records-{uuid.uuid4().hex}"
+    unread.drop("start_line", "last_line", "bytes_read").write.parquet(records)
+    # One file, so that the positions of a load appear together or not at all.
+    saves = starts.select("file_name", "bytes_read", F.current_timestamp().alias("saved_at"), F.lit(records).alias("records"))
+    saves.coalesce(1).write.mode("append").parquet(f"{folder}/saves")
+    return spark.read.parquet(records)
+
+
+def resumed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all resumed loads in ``folder``, each once. What a load wrote before it was cut short does not count."""
+    loads = spark.read.parquet(f"{folder}/saves").select("records").distinct().collect()
+    return spark.read.parquet(*[r.records for r in loads]) if loads else spark.read.parquet(f"{folder}/records-*").limit(0)
