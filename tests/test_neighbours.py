@@ -79,3 +79,15 @@ def test_estimates_use_others_of_the_same_day(spark, sf_dir):
         if r.helpers and not (len(near) == 6 and near[5][0] - near[4][0] < 1e-3):
             assert r.farthest_km == pytest.approx(near[r.helpers - 1][0], abs=2e-3)
             assert r.estimated_max == pytest.approx(sum(t for *_, t in near[:5]) / r.helpers)
+
+
+def test_nothing_that_grows_with_the_days_is_gathered_in_the_driver(spark, monkeypatch):
+    day, plans = dt.date(2020, 1, 1), []
+    rows = [(f"S{i}", i / 9, i / 7, day, float(i)) for i in range(90)]
+    days = spark.createDataFrame(rows, f"{SCHEMA}, record_date date, value double")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    whole = neighbours.staged
+    monkeypatch.setattr(neighbours, "staged", lambda df, purpose: plans.append(plan(df)) or whole(df, purpose))
+    found = neighbours.nearest(days, days, by=("record_date",))
+    assert found.count() == 5 * 90
+    assert not [p for p in [*plans, plan(found)] if "Broadcast" in p]

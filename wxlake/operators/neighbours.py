@@ -49,7 +49,8 @@ def nearest(asking: DataFrame, offering: DataFrame, k: int = 5, by: tuple[str, .
 
     Both have ``station_id``, ``latitude`` and ``longitude``, all usable; ``offering`` may have ``value``, which is returned
     with the neighbour. Equal distances go by ``station_id``. Stations at one place are asked for once, and of those
-    there, only as many are offered as can be among the nearest.
+    there, only as many are offered as can be among the nearest. Joins sort both sides: all tables grow with ``asking``
+    and pack well in files, so that Spark would take them for small and gather them in the driver.
     """
     by, key = list(by), [*by, *_PLACE]
     value = F.col("value") if "value" in offering.columns else F.lit(None).cast("double")
@@ -67,20 +68,20 @@ def nearest(asking: DataFrame, offering: DataFrame, k: int = 5, by: tuple[str, .
         for c in _POINT:
             around = around.withColumn(f"by_{c}", F.explode(F.array(*map(F.lit, (-1, 0, 1)))))
         near = around.select(*key, *_POINT, *_cell(side, "by_")).join(
-            offers.select(*by, *_cell(side), F.struct("station_id", "value", *_POINT).alias("o")), [*by, *(f"cell_{c}" for c in _POINT)]
+            offers.select(*by, *_cell(side), F.struct("station_id", "value", *_POINT).alias("o")).hint("merge"), [*by, *(f"cell_{c}" for c in _POINT)]
         ).select(*key, F.col("o.station_id").alias("neighbour_id"), F.col("o.value").alias("value"), chord.alias("chord"))
         # The last cubes reach around the globe, so what they give is all there is.
         certain = near if i == 0 else near.where(F.col("chord") <= side)
         best = staged(certain.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1), "nearest")
         settled = best.where(F.col("n") == k + 1).select(*key) if i else open_.select(*key)
-        found.append(best.join(settled, key, "left_semi"))
-        open_ = staged(open_.join(settled, key, "left_anti"), "places")
+        found.append(best.join(settled.hint("merge"), key, "left_semi"))
+        open_ = staged(open_.join(settled.hint("merge"), key, "left_anti"), "places")
         if open_.isEmpty():
             break
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
-    mine = asking.select(*key, "station_id").join(pairs, key).where("station_id != neighbour_id")
+    mine = asking.select(*key, "station_id").join(pairs.hint("merge"), key).where("station_id != neighbour_id")
     rank = F.row_number().over(Window.partitionBy(*by, "station_id").orderBy("chord", "neighbour_id"))
     return mine.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
         *by, "station_id", "rank", "neighbour_id", (2 * EARTH_KM * F.asin(F.least(F.col("chord") / 2, F.lit(1.0)))).alias("distance_km"), "value"
@@ -103,5 +104,5 @@ def station_day_estimates(days: DataFrame, weather: DataFrame, k: int = 5) -> Da
     helpers = nearest(known, known.where("temperature_max IS NOT NULL").withColumnRenamed("temperature_max", "value"), k, by=("record_date",))
     means = helpers.groupBy("station_id", "record_date").agg(
         F.count("*").cast("int").alias("helpers"), F.avg("value").alias("estimated_max"), F.max("distance_km").alias("farthest_km"))
-    return known.join(means, ["station_id", "record_date"], "left").select(
+    return known.join(means.hint("merge"), ["station_id", "record_date"], "left").select(
         "station_id", "record_date", "temperature_max", F.coalesce("helpers", F.lit(0)).alias("helpers"), "estimated_max", "farthest_km")
