@@ -9,6 +9,7 @@ from wxlake.operators import maintenance
 from wxlake.plans import ingest, lake
 from wxlake.sources.fs import Files
 from wxlake.streaming import stream
+from wxlake.streaming.commit import GroupCommitter
 
 WHEN = dt.datetime(2021, 1, 1)
 HEADER = "GHCN_DIN;a;b;c;d;e;f;g;h;i"
@@ -115,3 +116,33 @@ def test_a_stopped_stream_goes_on_in_the_same_lake(spark):
         stream.publish_topic(spark.createDataFrame([message(k, f"S{k}")], stream.TOPIC_SCHEMA), lk.topic)
         lake.stream_topic(lk)
     assert stations(first) == ["S0", "S1"]
+
+
+def test_small_batches_share_files(spark, monkeypatch):
+    lk = lake.Lake(spark, "groups").create()
+    rows = lambda *names: spark.createDataFrame([row(s) for s in names], spec.TABLE_SCHEMA).coalesce(1)
+    files = lambda: len(Files(spark).glob(f"{lk.location}/country_code=US/*/*/*"))
+    group = GroupCommitter(lk.committer("g"), size=3)
+    group(rows("A"), 0)
+    group(rows("B"), 1)
+    group(rows("never read"), 1)
+    assert stations(lk) == []
+    # Stopped while the group enters the table; a later run finishes it before it adds more.
+    with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
+        stop.setattr(Files, "move_all", lambda self, moves: 1 / 0)
+        group(rows("C"), 2)
+    again = GroupCommitter(lk.committer("g"))
+    again(rows("never read"), 2)
+    again(rows("D"), 3)
+    again.publish()
+    again.publish()
+    assert stations(lk) == ["A", "B", "C", "D"] and files() == 2
+    assert again.is_committed(1) and again.is_committed(3) and not again.is_committed(4)
+
+
+def test_capped_batches_leave_one_file_in_a_partition(spark, tmp_path):
+    messages = spark.createDataFrame([message(i, f"S{i}") for i in range(6)], stream.TOPIC_SCHEMA)
+    messages.coalesce(1).write.parquet(f"{tmp_path}/weather_messages.parquet")
+    got = lake.stream_with_intake_cap(spark, str(tmp_path), max_messages=2)
+    assert sorted(r.station_id for r in got.collect()) == [f"S{i}" for i in range(6)]
+    assert len(got.inputFiles()) == 1
