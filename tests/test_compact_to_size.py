@@ -10,6 +10,19 @@ from wxlake.plans.lake import Lake
 TARGET = 40_000
 
 
+def test_capped_runs_do_not_list_the_whole_table_each_time(spark, monkeypatch):
+    lake = Lake(spark, "runs").create()
+    months = [("US", 2020, m) for m in range(1, 5)]
+    for i in range(3):
+        rows = [r for key in months for r in made_up_rows(*key, 2)]
+        lake.committer("load").commit(spark.createDataFrame(rows, spec.TABLE_SCHEMA), i)
+    listings, whole = [], maintenance.storage_listing
+    monkeypatch.setattr(maintenance, "storage_listing", lambda *a: listings.append(a) or whole(*a))
+    got = maintenance.compact_until_settled(spark, lake.table, lake.location, threshold=2, cap=1).collect()
+    assert sorted(tuple(r) for r in got) == [(*key, i, 3, 6) for i, key in enumerate(months, 1)]
+    assert len(listings) == 2 and lake.rows().count() == 24
+
+
 def made_up_rows(country, year, month, n):
     rng = random.Random(n)
     day = None if year is None else dt.date(year, month, 1)
