@@ -21,6 +21,8 @@ from wxlake.llm.hashing import text_bytes
 from wxlake.llm.tokens import slices
 
 CELLS = 4096
+#: Texts that a task compares with the centroids at once. Each takes a few rows of ``CELLS`` numbers of memory.
+TOGETHER = 100
 UNKNOWN = "und"
 #: Groups of letters from which on a text counts as longer. Short texts lie far from every centroid, in any language.
 LENGTHS = (256, 1024)
@@ -141,7 +143,7 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     given = docs.drop("lang_pred", "score", "rejected")
 
     def predicted(batches):
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, TOGETHER)):
             lang, score, rejected = model.predict(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)],
