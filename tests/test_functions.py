@@ -1,11 +1,13 @@
 import json
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
 from wxlake.functions import coordinate_pair, lenient_date, lenient_number, single_precision, split_fields
+from wxlake.functions.text import strip_ws
 from wxlake.functions.json import decode_message, encode_record, is_json_object
 from wxlake import spec
 
@@ -25,6 +27,15 @@ def test_split_matches_brute_force(spark):
         assert got[i] == brute.split(brute.clean(line)), line[:40]
 
 
+def test_trimming_takes_one_pass_over_long_blanks(spark):
+    # Text made up for the test.
+    text = "a" + " " * 400_000 + "b"
+    df = spark.createDataFrame([(f" \u3000{text}\x85\t",)], "s string")
+    began = time.monotonic()
+    assert df.select(strip_ws(F.col("s")).alias("s")).first().s == text
+    assert time.monotonic() - began < 20
+
+
 NUMBERS = ["1", " 12.5 ", "-3", "+4.", ".5", "1e3", "2.5e1", "1_000", "1__0", "_1", "1.5f", "0x1p3", "n/a", "1,5",
            "--", "nan", "NaN", "-inf", "Infinity", "infinity", "INF", "", "  ", "-9999", "1e1_0", "1.", "e5", " 12 "]
 
