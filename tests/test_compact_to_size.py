@@ -6,6 +6,7 @@ import random
 from wxlake import spec
 from wxlake.operators import maintenance, storage
 from wxlake.plans.lake import Lake
+from wxlake.sources.fs import Files
 
 TARGET = 40_000
 
@@ -23,6 +24,17 @@ def test_capped_runs_do_not_list_the_whole_table_each_time(spark, monkeypatch):
     assert len(listings) == 2 and lake.rows().count() == 24
 
 
+def test_old_files_leave_a_partition_together(spark, monkeypatch):
+    lake = Lake(spark, "together").create()
+    for i in range(4):
+        lake.committer("load").commit(spark.createDataFrame(made_up_rows("US", 2020, 1, 3) + made_up_rows("CA", 2020, 1, 1 + i), spec.TABLE_SCHEMA), i)
+    before, moves, whole = sorted(map(str, lake.rows().collect())), [], Files.move_all
+    monkeypatch.setattr(Files, "move_all", lambda self, listed: moves.extend(listed) or whole(self, listed))
+    got = maintenance.compact(spark, lake.table, lake.location, threshold=3).collect()
+    assert sorted(tuple(r) for r in got) == [("CA", 2020, 1, 4, 1, 10), ("US", 2020, 1, 4, 1, 12)]
+    assert len(moves) == 4 and sorted(map(str, lake.rows().collect())) == before
+
+
 def made_up_rows(country, year, month, n):
     rng = random.Random(n)
     day = None if year is None else dt.date(year, month, 1)
