@@ -1,13 +1,14 @@
-"""Word by word encoding against the whole text by the library."""
+"""Word by word encoding against the whole text by the library, and parts of batches."""
 
 import os
 import random
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from wxlake.llm.tokens import WordwiseTokenizer
+from wxlake.llm.tokens import WordwiseTokenizer, slices
 
 # Made up for the test: pieces that meet in any order, with all kinds of white space and accents.
 PARTS = [" ", "  ", "\n", "\t", " ", "\x1f", ".", ",", "don't", "Él", "éçß", "ÀÞ", "é", "ab", "Ab", "x1.5,", "Σας", "İ", "日本", "###", "'s", "<|endoftext|>", "\r\n"]
@@ -23,3 +24,11 @@ def test_same_ids_as_the_library(name, end):
         ids, ends = WordwiseTokenizer(path, remembered).encode(pa.array(texts), end)
         for text, a, b in zip(texts, ends, ends[1:]):
             assert ids[a:b].tolist() == [*whole.encode(text or "", add_special_tokens=False).ids, end], repr(text)
+
+
+def test_memory_goes_back_after_the_last_part(monkeypatch):
+    given_back = []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: given_back.append(True)))
+    parts = slices(pa.record_batch({"n": range(5)}), 2)
+    assert [next(parts)["n"].to_pylist() for _ in range(3)] == [[0, 1], [2, 3], [4]] and not given_back
+    assert not list(parts) and given_back == [True]

@@ -6,6 +6,7 @@ import functools
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -101,5 +102,10 @@ def tokenizer(path: str) -> WordwiseTokenizer:
     return WordwiseTokenizer(path)
 
 
-def slices(batch: pa.RecordBatch, rows: int = 500):
-    return (batch.slice(a, rows) for a in range(0, batch.num_rows, rows))
+def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch``. After the last one, memory that Arrow no longer uses goes back to the system.
+
+    Python workers live on, and would add it to what later tasks need.
+    """
+    yield from (batch.slice(a, rows) for a in range(0, batch.num_rows, rows))
+    pa.default_memory_pool().release_unused()
