@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, functions as F
 
 from wxlake.llm import block_naming, language, mixing, near_duplicates, packing
-from wxlake.llm.common import documents, staged
+from wxlake.llm.common import documents, staged, without
 
 
 def in_known_language(spark, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def without_copies(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     rows = _numbered(docs)
     keyed = rows.select(F.struct("doc.doc_id", "row").alias("place"), "doc.text")
     dropped = block_naming.name_documents(keyed, key="place").where("NOT kept").select("place.row")
-    return rows.join(dropped, "row", "left_anti").select("doc.*")
+    dropped = staged(dropped, "copies")
+    return without(rows, dropped, "row").select("doc.*")
 
 
 def without_near_copies(spark, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def without_near_copies(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     rows = _numbered(docs)
     found = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     dropped = found.where("component_id != doc_id").select(F.col("doc_id").alias("row"))
-    return rows.join(dropped, "row", "left_anti").select("doc.*")
+    dropped = staged(dropped, "near-copies")
+    return without(rows, dropped, "row").select("doc.*")
 
 
 def mixed_by_source(spark, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wxlake.llm import block_naming, chat, language, mixing, near_duplicates, packing, pseudonyms, quality, token_store, toxicity
+from wxlake.llm.common import split_by, without
 
 COLUMNS = "doc_id long, text string, source string, lang string, size string, doc string"
 FOLD = {c: c + 32 for c in range(65, 91)}
@@ -126,6 +127,15 @@ def test_near_duplicates_lose_no_link(spark, rows, empty):
     assert near_duplicates.near_duplicates(empty).isEmpty()
 
 
+def test_few_rows_meet_few_keys(spark):
+    rows = spark.range(10_000).selectExpr("id - 50 AS node", "'text' AS text").unionByName(spark.createDataFrame([(None, "x"), (7, "again")], "node long, text string"))
+    keys = spark.createDataFrame([(n,) for n in [*range(-50, 450), 7]], "node long")
+    unsure, stay = (Counter(r.node for r in part.collect()) for part in split_by(rows, keys, "node"))
+    assert all(unsure[n] == 1 + (n == 7) for n in range(-50, 450)) and unsure.total() < 600
+    assert unsure + stay == Counter([*range(-50, 9950), None, 7])
+    assert Counter(r.node for r in without(rows, keys, "node").collect()) == Counter([*range(450, 9950), None])
+
+
 def test_signature_tree_finds_groups_of_many_sets():
     from wxlake.llm.signature_tree import SignatureTree, Similarity, overlaps, signature
 

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from wxlake.llm.common import documents, staged
+from wxlake.llm.common import documents, split_by, staged
 from wxlake.llm.components import components
 from wxlake.llm.hashing import shingle_sets
 from wxlake.llm.signature_tree import WORDS, SignatureTree, Similarity, overlaps, signature
@@ -192,7 +192,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     clusters = components(ties)
     members = clusters.join(clusters.groupBy("component").agg(F.count("*").alias("members")), "component")
-    gathered = texts.withColumnRenamed("doc_id", "node").join(members, "node")
+    # Most texts are in no cluster, and stay where they are.
+    gathered = split_by(texts.withColumnRenamed("doc_id", "node"), clusters, "node")[0].join(members, "node")
     links = _met(gathered, "component", TEXT_PART).select("meeting", "node", "text").mapInArrow(
         partial(_true_ties, words=words, similarity=similarity), "a bigint, b bigint"
     )
